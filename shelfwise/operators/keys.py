@@ -22,6 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+_held: list[DataFrame] = []
+
+
+def release_held() -> None:
+    """Unpersist the placements cached by ``assign_keys`` once their keyed rows are written."""
+    while _held:
+        _held.pop().unpersist()
+
+
 def max_key(df: DataFrame | None, key_col: str, floor: int = 0) -> int:
     """Greatest existing key, or ``floor`` for an empty or missing table (one scalar)."""
     if df is None:
@@ -40,6 +49,7 @@ def assign_keys(df: DataFrame, order_cols: list[str | Column], key_col: str, sta
               .withColumn("__pid", pid)
               .withColumn("__pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)))
     placed.persist(StorageLevel.MEMORY_AND_DISK)
+    _held.append(placed)
     counts = {r["__pid"]: r["n"] for r in placed.groupBy("__pid").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
         return placed.withColumn(key_col, F.lit(None).cast("bigint")).drop("__pid", "__pos")

@@ -19,7 +19,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import money
@@ -106,36 +106,57 @@ def layout_facts(facts: DataFrame) -> DataFrame:
 
 
 def merge_sales(wh: Warehouse, staged: DataFrame, dims: Dimensions, as_of: dt.datetime,
-                fact_table: str = "fact_sales", reject_table: str = "sales_rejects") -> dict:
+                fact_table: str = "fact_sales", reject_table: str = "sales_rejects",
+                slice_col: str | None = None, slice_width: dt.timedelta | None = None,
+                batch: str | None = None) -> dict:
     """Insert-only merge of one batch of staged sales into the fact table.
 
+    With ``slice_col`` the batch holds several consecutive slices of arrival
+    (e.g. daily windows) that load as if one after another, in one job: a
+    transaction keeps its latest row per slice, loads in the first slice where
+    that row is valid, is rejected in the slices before, and is skipped after.
+    Validity depends only on the row, so this equals loading slice by slice;
+    keys follow (slice, transaction id) order, as sequential loads would give.
+
     Returns the counts of input rows, facts, rejects and skipped duplicates
     (input = facts + rejects + skipped).
     """
-    batch = batch_id(as_of)
+    batch = batch or batch_id(as_of)
     existing = wh.read(fact_table, before=batch)
-    unique = latest_per_key(staged.select(*POS_SALES_COLUMNS, "recorded_at"), ["transaction_id"], "recorded_at")
+    slices = [slice_col] if slice_col else []
+    unique = latest_per_key(staged.select(*POS_SALES_COLUMNS, "recorded_at", *slices),
+                            ["transaction_id", *slices], "recorded_at")
     if existing is not None:
         unique = unique.join(fact_ids(existing), "transaction_id", "left_anti")
     labelled = with_metrics(resolve_keys(unique, dims)).withColumn("reject_reason", merge_reason())
+    if slice_col:
+        first_ok = F.min(F.when(F.col("reject_reason").isNull(), F.col(slice_col))).over(
+            Window.partitionBy("transaction_id"))
+        labelled = (labelled.withColumn("__first_ok", first_ok)
+                    .where(F.col("__first_ok").isNull() | (F.col(slice_col) <= F.col("__first_ok")))
+                    .drop("__first_ok"))
+        load_date = (F.col(slice_col) + F.expr(f"INTERVAL {int(slice_width.total_seconds())} SECONDS")
+                     ).cast("timestamp_ntz")
+    else:
+        load_date = ts(as_of)
     labelled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = labelled.where(F.col("reject_reason").isNotNull()).select(
             "transaction_id", "reject_reason", *[c for c in POS_SALES_COLUMNS if c != "transaction_id"],
-            "recorded_at", F.lit(as_of.date()).alias("run_date"))
+            "recorded_at", *slices, F.lit(as_of.date()).alias("run_date"))
         n_rejects = wh.write(rejects, reject_table, batch, partition_by=["run_date"])
         good = labelled.where(F.col("reject_reason").isNull()).select(
             "date_key", "store_key", "product_key", "customer_key", "transaction_id", "quantity", "unit_price",
             F.col("discount").alias("discount_percent"), "discount_amount", "revenue",
             money.line_cost(F.col("unit_cost"), F.col("quantity")).alias("cost"),
-            "transaction_date", "total_amount")
+            "transaction_date", "total_amount", *slices)
         start = max_key(existing, "sales_key")
-        keyed = assign_keys(good, ["transaction_id"], "sales_key", start_after=start)
+        keyed = assign_keys(good, [*slices, "transaction_id"], "sales_key", start_after=start)
         facts = keyed.select(
             "sales_key", "date_key", "store_key", "product_key", "customer_key", "transaction_id", "quantity",
             "unit_price", "discount_percent", "discount_amount", "revenue", "cost",
             money.to_money(F.col("revenue") - F.col("cost")).alias("gross_profit"),
-            F.col("total_amount").alias("net_revenue"), "transaction_date", ts(as_of).alias("load_date"))
+            F.col("total_amount").alias("net_revenue"), "transaction_date", load_date.alias("load_date"), *slices)
         n_facts = wh.write(layout_facts(facts), fact_table, batch, partition_by=["month"])
     finally:
         labelled.unpersist()

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from shelfwise.operators.keys import release_held
+
 COMMIT_SCHEMA = ("table_name string, batch_id string, path string, row_count bigint, "
                  "note string, committed_at timestamp_ntz")
 
@@ -58,6 +60,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        release_held()
         rows = int(obs.get["rows"]) if count else None
         self.commit(table, batch, path, rows, note)
         return rows
