@@ -40,6 +40,8 @@ ORACLE_FILES: dict[str, list[str]] = {
     "extract_pos_sales_incremental": ["pos_incremental_extract.sql"],
     "extract_inventory_snapshot": ["inventory_day_extract.sql"],
     "customer_change_feed": ["customer_net_changes.sql"],
+    "pos_extract_catch_up": ["nightly_pos_staging.sql"],
+    "nightly_pos_extract_replay": ["nightly_pos_staging.sql"],
 }
 
 # Jobs whose row order is part of the result.

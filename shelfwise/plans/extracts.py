@@ -208,3 +208,9 @@ def advance_watermarks_job(spark: SparkSession, tables_dir: str, as_of: dt.datet
     state = seed_state(spark, SEED_MARKS)
     wh.write(advance_watermarks(state, maxima, as_of), "watermarks", batch)
     return wh.read("watermarks", latest_only=True)
+
+
+def pos_extract_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the nightly POS extract stages over the quarter's nights, in one set-based job."""
+    nights = cal.nights(cal.REPLAY_FIRST_NIGHT, cal.REPLAY_LAST_NIGHT)
+    return catch_up_pos_extract(Sources(spark, tables_dir).pos_sales, nights)
