@@ -45,6 +45,9 @@ def assign_keys(df: DataFrame, order_cols: list[str | Column], key_col: str, sta
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pid = F.spark_partition_id()
+    # The input is cached so that sampling the range bounds and placing the rows compute it once.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _held.append(df)
     placed = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
               .withColumn("__pid", pid)
               .withColumn("__pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)))

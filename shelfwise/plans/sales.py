@@ -46,6 +46,7 @@ class Dimensions:
     store: DataFrame
     product: DataFrame
     customer: DataFrame  # every version
+    store_rows: int | None = None  # known size of the store dimension, when its load recorded it
 
     @property
     def current_customers(self) -> DataFrame:
@@ -65,6 +66,7 @@ def load_dimensions(spark: SparkSession, src: Sources, wh: Warehouse,
         store=loader.store_dim(src.store_master, store_as_of),
         product=loader.product_dim(src.product_catalog, src.supplier_prices),
         customer=loader.customer_dim(src.crm_customers),
+        store_rows=wh.batches("dim_store")[-1]["row_count"],
     )
 
 
@@ -72,7 +74,7 @@ def resolve_keys(sales: DataFrame, dims: Dimensions) -> DataFrame:
     """Add date, store, product (with unit cost) and customer keys; misses stay NULL."""
     out = lookup(sales.withColumn("__day", F.to_date("transaction_date")), dims.date, "__day", "date",
                  ["date_key"], broadcast=True).drop("__day")
-    stores = bounded_broadcast(dims.store.select("store_id", "store_key"))
+    stores = bounded_broadcast(dims.store.select("store_id", "store_key"), known_rows=dims.store_rows)
     out = out.join(stores, "store_id", "left")
     out = lookup(out, dims.current_products, "product_id", "product_id", ["product_key", "unit_cost"])
     out = lookup(out, dims.current_customers, "customer_id", "customer_id", ["customer_key"],

@@ -67,8 +67,11 @@ class Warehouse:
 
     def commit(self, table: str, batch: str, path: str, rows: int | None, note: str | None = None) -> None:
         row = (table, batch, path, rows, note, dt.datetime.now())
-        (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/_commits"))
+        types = ["string", "string", "string", "bigint", "string", "timestamp_ntz"]
+        names = ["table_name", "batch_id", "path", "row_count", "note", "committed_at"]
+        # Literals keep the one-row commit entirely in the JVM (no Python rows to convert).
+        entry = self.spark.range(1).select(*[F.lit(v).cast(t).alias(n) for v, t, n in zip(row, types, names)])
+        entry.write.mode("append").parquet(f"{self.root}/_commits")
         self._load_log().append(dict(zip(["table_name", "batch_id", "path", "row_count", "note", "committed_at"], row)))
 
     # -- reading -------------------------------------------------------------
