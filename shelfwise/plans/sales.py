@@ -29,6 +29,7 @@ from shelfwise.operators.keys import assign_keys, max_key
 from shelfwise.operators.lookups import bounded_broadcast, lookup
 from shelfwise.plans import calendar as cal
 from shelfwise.plans.dimensions import DimensionLoader
+from shelfwise.session import new_run_dir
 from shelfwise.sinks.warehouse import Warehouse, batch_id
 from shelfwise.sources.tables import POS_SALES_COLUMNS, Sources
 
@@ -207,6 +208,11 @@ def transform_sales(wh: Warehouse, sales: DataFrame, dims: Dimensions, as_of: dt
     return written.drop("transaction_date", "discount")
 
 
+def sales_run_dims(spark: SparkSession, tables_dir: str) -> Dimensions:
+    """Dimensions of a quarter-end load built into a fresh warehouse (for inspection and tests)."""
+    return load_dimensions(spark, Sources(spark, tables_dir), Warehouse(spark, new_run_dir(spark, "dims"), fresh=True))
+
+
 class SalesRun:
     """One quarter-end load of dimensions and sales facts from the raw sources, into a fresh warehouse."""
 
