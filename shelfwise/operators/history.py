@@ -29,3 +29,10 @@ def validate_scd2(dim: DataFrame, key: str, surrogate_key: str) -> DataFrame:
               .where(F.col("n_current") != 1)
               .select(key, F.col("k").alias(surrogate_key), F.lit("current_count").alias("issue")))
     return version_issues.unionByName(counts).distinct()
+
+
+def latest_expired_versions(dim: DataFrame, key: str) -> DataFrame:
+    """Expired versions holding their key's greatest end date (ties kept)."""
+    expired = dim.where(~F.col("is_current"))
+    latest = expired.groupBy(key).agg(F.max("end_date").alias("__end"))
+    return expired.join(latest, (expired[key] == latest[key]) & (expired["end_date"] == latest["__end"]), "left_semi")

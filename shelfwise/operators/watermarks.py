@@ -38,6 +38,12 @@ def batch_maximum(batch: DataFrame, source_table: str, column: str) -> DataFrame
         F.lit(source_table).alias("source_table"), "batch_max")
 
 
+def high_watermark(batch: DataFrame, column: str, floor: dt.datetime = dt.datetime(1900, 1, 1)) -> DataFrame:
+    """One row: the greatest value of ``column``, or ``floor`` when there are no rows."""
+    return batch.agg(F.coalesce(F.max(F.col(column).cast("timestamp_ntz")), F.lit(floor).cast("timestamp_ntz"))
+                     .alias("high_watermark"))
+
+
 def advance_watermarks(state: DataFrame, maxima: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Move each mark to the greater of itself and its batch maximum; unknown sources are ignored."""
     per_source = maxima.groupBy("source_table").agg(F.max("batch_max").alias("batch_max"))

@@ -41,6 +41,8 @@ ORACLE_FILES: dict[str, list[str]] = {
     "extract_inventory_snapshot": ["inventory_day_extract.sql"],
     "customer_change_feed": ["customer_net_changes.sql"],
     "pos_extract_catch_up": ["nightly_pos_staging.sql"],
+    "mark_invalid_customers": ["customer_rule_failures_cte.sql", "customer_rule_marks.sql"],
+    "dq_issue_log": ["customer_rule_failures_cte.sql", "customer_issue_log.sql"],
     "nightly_pos_extract_replay": ["nightly_pos_staging.sql"],
 }
 

@@ -36,6 +36,12 @@ def log_extract(wh: Warehouse, source: str, as_of: dt.datetime, rows: int, statu
     wh.write(log, "extract_log", batch_id(as_of) + "-" + source, count=False)
 
 
+def last_extract_times(extract_log: DataFrame) -> DataFrame:
+    """The latest logged successful extract per source system."""
+    return (extract_log.where(F.col("extract_status") == "Success").groupBy("source_system")
+            .agg(F.max("extract_date").alias("last_extract_date")))
+
+
 def stage_pos_batch(wh: Warehouse, sales: DataFrame, since: dt.datetime, as_of: dt.datetime,
                     source_system: str = "POS", table: str = "pos_staging") -> tuple[int, dt.datetime]:
     """Stage one incremental POS batch; returns (rows, new watermark), observed on the write itself."""

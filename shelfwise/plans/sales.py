@@ -30,6 +30,7 @@ from shelfwise.operators.lookups import bounded_broadcast, lookup
 from shelfwise.plans import calendar as cal
 from shelfwise.plans.dimensions import DimensionLoader
 from shelfwise.session import new_run_dir
+from shelfwise.sinks.files import write_reject_file
 from shelfwise.sinks.warehouse import Warehouse, batch_id
 from shelfwise.sources.tables import POS_SALES_COLUMNS, Sources
 
@@ -196,8 +197,9 @@ def transform_sales(wh: Warehouse, sales: DataFrame, dims: Dimensions, as_of: dt
         "transaction_date", "discount")
     wh.write(out, "sales_flow_rows", batch)
     written = wh.read_batch("sales_flow_rows", batch)
-    rejects = written.where(F.col("status") != "loaded").withColumn("run_date", F.lit(as_of.date()))
-    wh.write(rejects, reject_table, batch, partition_by=["run_date"])
+    rejects = written.where(F.col("status") != "loaded")
+    wh.write(rejects.withColumn("run_date", F.lit(as_of.date())), reject_table, batch, partition_by=["run_date"])
+    write_reject_file(rejects.withColumnRenamed("status", "reason"), f"{wh.root}/reject_files/sales", as_of.date())
     existing = wh.read(fact_table, before=batch)
     loaded = written.where(F.col("status") == "loaded")
     keyed = assign_keys(loaded, ["transaction_id", "recorded_at"], "sales_key", start_after=max_key(existing, "sales_key"))

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import money
-from shelfwise.functions.dates import day, month_label
+from shelfwise.functions.dates import day, month_label, ts
 from shelfwise.operators.dedup import top_k_per_group
 from shelfwise.plans import calendar as cal
-from shelfwise.plans.sales import SalesRun
+from shelfwise.plans.sales import SalesRun, merge_sales, read_facts, transform_sales
 from shelfwise.session import new_run_dir
 from shelfwise.sinks.warehouse import Warehouse, batch_id
 
@@ -185,8 +185,6 @@ def merge_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_fact_sales_two_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales fact load run twice: mid-quarter on what had landed, then quarter end on everything."""
     run = sales_run(spark, tables_dir, "merge-two-loads")
-    from shelfwise.functions.dates import ts
-    from shelfwise.plans.sales import merge_sales, read_facts
     first = run.src.pos_sales.where(F.col("recorded_at") <= ts(cal.MID_QUARTER_CUTOFF))
     merge_sales(run.wh, first, run.dims, cal.MID_QUARTER_LOAD)
     merge_sales(run.wh, run.src.pos_sales, run.dims, cal.QUARTER_LOAD)
@@ -195,6 +193,5 @@ def merge_fact_sales_two_loads(spark: SparkSession, tables_dir: str) -> DataFram
 
 def transform_sales_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 24-hour data-flow sales load at the last CRM night, one labelled row per input row."""
-    from shelfwise.plans.sales import transform_sales
     run = sales_run(spark, tables_dir, "transform-sales")
     return transform_sales(run.wh, run.src.pos_sales, run.dims, cal.LAST_CRM_NIGHT)

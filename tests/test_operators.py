@@ -129,3 +129,18 @@ def test_watermarks_never_move_back(spark):
     assert out["s"]["watermark_value"] == "2024-01-05 00:00:00" and out["s"]["last_update_date"] == dt.datetime(2024, 1, 1)
     assert out["d"]["watermark_value"] == "2024-02-01" and out["d"]["last_update_date"] == dt.datetime(2024, 4, 1)
     assert out["e"]["watermark_value"] == "2024-01-05"
+
+
+def test_latest_expired_versions_keep_ties(spark):
+    from shelfwise.operators.history import latest_expired_versions
+    t = [dt.datetime(2024, 1, d) for d in range(1, 5)]
+    dim = spark.createDataFrame([("a", 1, t[1], False), ("a", 2, t[2], False), ("a", 3, t[2], False),
+                                 ("a", 4, None, True), ("b", 5, None, True)],
+                                "cid string, k long, end_date timestamp_ntz, is_current boolean")
+    assert sorted(r["k"] for r in latest_expired_versions(dim, "cid").collect()) == [2, 3]
+
+
+def test_high_watermark_floor(spark):
+    from shelfwise.operators.watermarks import high_watermark
+    empty = spark.createDataFrame([], "ts timestamp_ntz")
+    assert high_watermark(empty, "ts").first()[0] == dt.datetime(1900, 1, 1)
