@@ -17,18 +17,28 @@ rows in the same order, and therefore the same keys.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-_held: list[DataFrame] = []
+_local = threading.local()
+
+
+def _held() -> list[DataFrame]:
+    """Frames cached by ``assign_keys`` in this thread, until the write that consumes them."""
+    if not hasattr(_local, "held"):
+        _local.held = []
+    return _local.held
 
 
 def release_held() -> None:
     """Unpersist the placements cached by ``assign_keys`` once their keyed rows are written."""
-    while _held:
-        _held.pop().unpersist()
+    held = _held()
+    while held:
+        held.pop().unpersist()
 
 
 def max_key(df: DataFrame | None, key_col: str, floor: int = 0) -> int:
@@ -47,12 +57,12 @@ def assign_keys(df: DataFrame, order_cols: list[str | Column], key_col: str, sta
     pid = F.spark_partition_id()
     # The input is cached so that sampling the range bounds and placing the rows compute it once.
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _held.append(df)
+    _held().append(df)
     placed = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
               .withColumn("__pid", pid)
               .withColumn("__pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)))
     placed.persist(StorageLevel.MEMORY_AND_DISK)
-    _held.append(placed)
+    _held().append(placed)
     counts = {r["__pid"]: r["n"] for r in placed.groupBy("__pid").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
         return placed.withColumn(key_col, F.lit(None).cast("bigint")).drop("__pid", "__pos")

@@ -87,7 +87,8 @@ def table_statistics_pos_sales(spark: SparkSession, tables_dir: str) -> DataFram
 def late_arriving_sales(sales: DataFrame) -> DataFrame:
     """Lines that landed after the night's extract for their sale day (02:00 the next day), per store and day."""
     cutoff = F.to_date("transaction_date").cast("timestamp_ntz") + F.expr("INTERVAL 26 HOURS")
-    lines = sales.distinct().withColumn("cutoff", cutoff).where(F.col("recorded_at") > F.col("cutoff"))
+    # Lateness is a property of the row, so late lines are picked first and only they are deduplicated.
+    lines = sales.withColumn("cutoff", cutoff).where(F.col("recorded_at") > F.col("cutoff")).distinct()
     return (lines.groupBy("store_id", F.to_date("transaction_date").alias("sale_date"))
             .agg(F.count(F.lit(1)).alias("late_lines"), money.money_sum(F.col("total_amount")).alias("late_total_amount"),
                  F.max(floor_seconds_between(F.col("cutoff"), F.col("recorded_at"))).alias("max_delay_seconds")))

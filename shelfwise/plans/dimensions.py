@@ -8,6 +8,7 @@ customer dimensions grow with the business and are joined by shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -182,6 +183,24 @@ class DimensionLoader:
         return self.wh.read(table, latest_only=True)
 
 
+def load_all(loader: "DimensionLoader", holidays: DataFrame, stores: DataFrame, catalog: DataFrame,
+             prices: DataFrame, crm: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
+    """Load the four dimensions concurrently; they read different sources and write different tables.
+
+    Spark runs jobs submitted from several driver threads side by side, so the
+    small jobs of one load fill cores the others leave idle.
+    """
+    loads = {
+        "date": lambda: loader.date_dim(holidays),
+        "store": lambda: loader.store_dim(stores, as_of),
+        "product": lambda: loader.product_dim(catalog, prices),
+        "customer": lambda: loader.customer_dim(crm),
+    }
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        futures = {name: pool.submit(load) for name, load in loads.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def current_customer_check(dim: DataFrame) -> DataFrame:
     """Customer ids with other than one current row (empty for a sound dimension)."""
     return (dim.groupBy("customer_id").agg(F.count_if("is_current").alias("current_rows"))

@@ -26,7 +26,7 @@ from shelfwise.operators.reconcile import profile_columns
 from shelfwise.operators.watermarks import advance_watermarks, batch_maximum, seed_state
 from shelfwise.plans import calendar as cal
 from shelfwise.plans.customers import clean_extract, customer_issue_log, extract_active
-from shelfwise.plans.dimensions import DimensionLoader, supplier_candidates
+from shelfwise.plans.dimensions import DimensionLoader, load_all, supplier_candidates
 from shelfwise.plans.extracts import SEED_MARKS, convert_inventory, log_extract, pos_rows_since
 from shelfwise.plans.inventory import build_inventory_facts, current_inventory
 from shelfwise.plans.orders import parse_orders
@@ -116,11 +116,9 @@ class NightlyLoad:
         return self.wh.write(clean, "crm_clean_staging", self.batch)
 
     def load_dimensions(self) -> int:
-        self.loader.date_dim(self.src.holiday_calendar)
-        stores = self.loader.store_dim(self.src.store_master, self.as_of)
-        self.loader.product_dim(self.src.product_catalog, self.wh.read("supplier_pricing_staging"))
-        self.loader.customer_dim(self.src.crm_customers, nights=self.crm_nights)
-        return stores.count()
+        built = load_all(self.loader, self.src.holiday_calendar, self.src.store_master, self.src.product_catalog,
+                         self.wh.read("supplier_pricing_staging"), self.src.crm_customers, self.as_of)
+        return self.wh.batches("dim_store")[-1]["row_count"] or built["store"].count()
 
     def dims(self) -> Dimensions:
         return Dimensions(date=self.wh.read("dim_date", latest_only=True),

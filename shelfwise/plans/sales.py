@@ -28,7 +28,7 @@ from shelfwise.operators.dedup import latest_per_key
 from shelfwise.operators.keys import assign_keys, max_key
 from shelfwise.operators.lookups import bounded_broadcast, lookup
 from shelfwise.plans import calendar as cal
-from shelfwise.plans.dimensions import DimensionLoader
+from shelfwise.plans.dimensions import DimensionLoader, load_all
 from shelfwise.session import new_run_dir
 from shelfwise.sinks.files import write_reject_file
 from shelfwise.sinks.warehouse import Warehouse, batch_id
@@ -62,14 +62,10 @@ class Dimensions:
 def load_dimensions(spark: SparkSession, src: Sources, wh: Warehouse,
                     store_as_of: dt.datetime = cal.QUARTER_LOAD) -> Dimensions:
     """Build the four dimensions of the sales facts from the raw sources."""
-    loader = DimensionLoader(wh, spark)
-    return Dimensions(
-        date=loader.date_dim(src.holiday_calendar),
-        store=loader.store_dim(src.store_master, store_as_of),
-        product=loader.product_dim(src.product_catalog, src.supplier_prices),
-        customer=loader.customer_dim(src.crm_customers),
-        store_rows=wh.batches("dim_store")[-1]["row_count"],
-    )
+    built = load_all(DimensionLoader(wh, spark), src.holiday_calendar, src.store_master, src.product_catalog,
+                     src.supplier_prices, src.crm_customers, store_as_of)
+    return Dimensions(date=built["date"], store=built["store"], product=built["product"], customer=built["customer"],
+                      store_rows=wh.batches("dim_store")[-1]["row_count"])
 
 
 def resolve_keys(sales: DataFrame, dims: Dimensions) -> DataFrame:

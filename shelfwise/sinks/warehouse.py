@@ -16,6 +16,7 @@ as its latest snapshot (dimensions, watermark state).
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,6 +46,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log: list[dict] | None = [] if fresh else None
+        self._lock = threading.Lock()
 
     # -- writing -------------------------------------------------------------
     def write(self, df: DataFrame, table: str, batch: str, partition_by: list[str] | None = None,
@@ -71,13 +73,15 @@ class Warehouse:
         names = ["table_name", "batch_id", "path", "row_count", "note", "committed_at"]
         # Literals keep the one-row commit entirely in the JVM (no Python rows to convert).
         entry = self.spark.range(1).select(*[F.lit(v).cast(t).alias(n) for v, t, n in zip(row, types, names)])
-        entry.write.mode("append").parquet(f"{self.root}/_commits")
-        self._load_log().append(dict(zip(["table_name", "batch_id", "path", "row_count", "note", "committed_at"], row)))
+        # Each commit is its own folder, so concurrent jobs never share a write location.
+        entry.write.parquet(f"{self.root}/_commits/{uuid.uuid4().hex}")
+        with self._lock:
+            self._load_log().append(dict(zip(["table_name", "batch_id", "path", "row_count", "note", "committed_at"], row)))
 
     # -- reading -------------------------------------------------------------
     def commits(self, table: str | None = None) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits/*")
         except AnalysisException:
             return None
         return log if table is None else log.where(F.col("table_name") == table)
