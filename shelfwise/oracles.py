@@ -20,6 +20,7 @@ ORACLE_FILES: dict[str, list[str]] = {
     "sales_reject_summary": ["sales_facts_cte.sql", "sales_reject_summary.sql"],
     "top_products_per_store": ["sales_facts_cte.sql", "top_products_per_store.sql"],
     "holiday_sales_uplift": ["sales_facts_cte.sql", "holiday_sales_uplift.sql"],
+    "customer_purchase_profile": ["sales_facts_cte.sql", "customer_purchase_profile.sql"],
     "load_store_dimension": ["store_dimension.sql"],
     "build_date_dimension": ["date_dimension.sql"],
     "effective_supplier_cost": ["effective_supplier_cost.sql"],
@@ -41,6 +42,13 @@ ORACLE_FILES: dict[str, list[str]] = {
     "extract_inventory_snapshot": ["inventory_day_extract.sql"],
     "customer_change_feed": ["customer_net_changes.sql"],
     "pos_extract_catch_up": ["nightly_pos_staging.sql"],
+    "scd1_product_dimension": ["sales_facts_cte.sql", "product_dimension_cte.sql", "product_dimension.sql"],
+    "load_fact_inventory": ["sales_facts_cte.sql", "product_dimension_cte.sql", "inventory_facts_cte.sql",
+                            "inventory_facts.sql"],
+    "inventory_summary": ["sales_facts_cte.sql", "product_dimension_cte.sql", "inventory_facts_cte.sql",
+                          "inventory_store_totals.sql"],
+    "low_stock_alerts": ["sales_facts_cte.sql", "product_dimension_cte.sql", "inventory_facts_cte.sql",
+                         "low_stock_latest.sql"],
     "mark_invalid_customers": ["customer_rule_failures_cte.sql", "customer_rule_marks.sql"],
     "dq_issue_log": ["customer_rule_failures_cte.sql", "customer_issue_log.sql"],
     "nightly_pos_extract_replay": ["nightly_pos_staging.sql"],

@@ -4,7 +4,7 @@ import pytest
 
 from shelfwise.compare import differences, duckdb_rows
 from shelfwise.oracles import ORDERED, oracle_sql_by_query
-from shelfwise.plans import audit, dimension_jobs, extracts, quality_jobs, sales_reports
+from shelfwise.plans import audit, dimension_jobs, extracts, inventory, quality_jobs, sales_reports
 
 JOBS = {
     "monthly_region_net_revenue_profit": sales_reports.monthly_region_net_revenue_profit,
@@ -12,6 +12,8 @@ JOBS = {
     "sales_summary_year_region_rollup": sales_reports.sales_summary_year_region_rollup,
     "top_products_per_store": sales_reports.top_products_per_store,
     "load_store_dimension": dimension_jobs.load_store_dimension,
+    "scd1_product_dimension": dimension_jobs.scd1_product_dimension,
+    "load_fact_inventory": inventory.load_fact_inventory,
     "build_date_dimension": dimension_jobs.build_date_dimension,
     "effective_supplier_cost": dimension_jobs.effective_supplier_cost_report,
     "supplier_cost_changes": dimension_jobs.supplier_cost_changes,
