@@ -161,7 +161,12 @@ def merge_sales(wh: Warehouse, staged: DataFrame, dims: Dimensions, as_of: dt.da
     finally:
         labelled.unpersist()
     n_input = staged.count()
-    return {"input": n_input, "facts": n_facts, "rejects": n_rejects, "skipped": n_input - n_facts - n_rejects}
+    counts = {"input": n_input, "facts": n_facts, "rejects": n_rejects, "skipped": n_input - n_facts - n_rejects}
+    # Audit row of the load: every input row is a fact, a reject or a skipped duplicate.
+    audit = wh.spark.range(1).select(F.lit(fact_table).alias("fact_table"), F.lit(batch).alias("batch_id"),
+                                     *[F.lit(v).cast("bigint").alias(k) for k, v in counts.items()])
+    wh.write(audit, "load_counts", f"{batch}-{fact_table}", count=False)
+    return counts
 
 
 def read_facts(wh: Warehouse, fact_table: str = "fact_sales") -> DataFrame:
