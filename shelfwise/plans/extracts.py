@@ -21,8 +21,6 @@ from shelfwise.session import new_run_dir
 from shelfwise.sinks.warehouse import Warehouse, batch_id
 from shelfwise.sources.tables import INVENTORY_COLUMNS, POS_SALES_COLUMNS, Sources
 
-EXTRACT_LOG_SCHEMA = ("source_system string, extract_date timestamp_ntz, row_count bigint, "
-                      "extract_status string, batch_id string")
 INVENTORY_COUNTS = ["quantity_on_hand", "quantity_on_order", "reorder_point"]
 
 
@@ -32,7 +30,10 @@ def pos_rows_since(sales: DataFrame, since: dt.datetime, as_of: dt.datetime) ->
 
 
 def log_extract(wh: Warehouse, source: str, as_of: dt.datetime, rows: int, status: str = "Success") -> None:
-    log = wh.spark.createDataFrame([(source, as_of, rows, status, batch_id(as_of))], EXTRACT_LOG_SCHEMA)
+    values = [(source, "string", "source_system"), (as_of, "timestamp_ntz", "extract_date"),
+              (rows, "bigint", "row_count"), (status, "string", "extract_status"),
+              (batch_id(as_of), "string", "batch_id")]
+    log = wh.spark.range(1).select(*[F.lit(v).cast(t).alias(n) for v, t, n in values])
     wh.write(log, "extract_log", batch_id(as_of) + "-" + source, count=False)
 
 

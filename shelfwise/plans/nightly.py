@@ -17,6 +17,7 @@ import datetime as dt
 import getpass
 import socket
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +37,6 @@ from shelfwise.session import new_run_dir
 from shelfwise.sinks.warehouse import Warehouse, batch_id
 from shelfwise.sources.tables import INVENTORY_COLUMNS, POS_SALES_COLUMNS, Sources
 
-RUN_EVENT_SCHEMA = ("execution_id string, package_name string, event_type string, event_time timestamp_ntz, "
-                    "rows_processed bigint, message string, server_name string, user_name string")
-STEP_SCHEMA = "step string, rows bigint, finished_at timestamp_ntz"
 
 
 class StepFailed(RuntimeError):
@@ -64,10 +62,12 @@ class NightlyLoad:
         return {r["step"] for r in steps.where(F.col("batch").cast("string").startswith(self.batch + "-")).collect()}
 
     def event(self, kind: str, rows: int | None = None, message: str | None = None) -> None:
-        row = [(self.batch, "nightly_warehouse_load", kind, dt.datetime.now(), rows, message,
-                socket.gethostname(), getpass.getuser())]
-        self.wh.write(self.spark.createDataFrame(row, RUN_EVENT_SCHEMA), "run_events",
-                      f"{self.batch}-{kind}-{dt.datetime.now():%H%M%S%f}", count=False)
+        values = [(self.batch, "string", "execution_id"), ("nightly_warehouse_load", "string", "package_name"),
+                  (kind, "string", "event_type"), (dt.datetime.now(), "timestamp_ntz", "event_time"),
+                  (rows, "bigint", "rows_processed"), (message, "string", "message"),
+                  (socket.gethostname(), "string", "server_name"), (getpass.getuser(), "string", "user_name")]
+        row = self.spark.range(1).select(*[F.lit(v).cast(t).alias(n) for v, t, n in values])
+        self.wh.write(row, "run_events", f"{self.batch}-{kind}-{dt.datetime.now():%H%M%S%f}", count=False)
 
     # -- steps -----------------------------------------------------------------------
     def extract_pos(self) -> int:
@@ -183,26 +183,40 @@ class NightlyLoad:
             maxima = maxima.unionByName(p)
         return self.wh.write(advance_watermarks(state, maxima, self.as_of), "watermarks", self.batch)
 
-    STEPS = ["extract_pos", "extract_crm", "extract_inventory", "extract_supplier_prices", "extract_orders",
-             "cleanse_customers", "load_dimensions", "load_sales", "load_inventory", "summaries", "audit",
-             "advance_watermarks"]
+    # Steps in dependency order; the steps of one stage read different inputs and write different
+    # tables, so they run side by side.
+    STAGES = [
+        ["extract_pos", "extract_crm", "extract_inventory", "extract_supplier_prices", "extract_orders"],
+        ["cleanse_customers", "load_dimensions"],
+        ["load_sales"],
+        ["load_inventory", "audit"],
+        ["summaries"],
+        ["advance_watermarks"],
+    ]
+    STEPS = [step for stage in STAGES for step in stage]
+
+    def _run_step(self, name: str) -> int:
+        """Run one step and record it as done for this night."""
+        step: Callable[[], int] = getattr(self, name)
+        rows = step()
+        marker = self.spark.range(1).select(F.lit(name).alias("step"), F.lit(rows).cast("bigint").alias("rows"),
+                                            F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("finished_at"))
+        self.wh.write(marker, "run_steps", f"{self.batch}-{self.STEPS.index(name):02d}-{name}", count=False)
+        return rows
 
     def run(self, fail_after: str | None = None) -> DataFrame:
         """Run the steps not yet done for this night; returns rows written per step."""
         done = self.done_steps()
         if not done:
             self.event("start")
-        for name in self.STEPS:
-            if name in done:
-                continue
-            step: Callable[[], int] = getattr(self, name)
-            rows = step()
-            self.wh.write(self.spark.createDataFrame([(name, rows, dt.datetime.now())], STEP_SCHEMA),
-                          "run_steps", f"{self.batch}-{len(done):02d}-{name}", count=False)
-            done.add(name)
-            if name == fail_after:
-                self.event("fail", message=f"stopped after {name}")
-                raise StepFailed(name)
+        for stage in self.STAGES:
+            todo = [name for name in stage if name not in done]
+            with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+                list(pool.map(self._run_step, todo))
+            done.update(todo)
+            if fail_after in stage:
+                self.event("fail", message=f"stopped after {fail_after}")
+                raise StepFailed(fail_after)
         steps = self.wh.read("run_steps", keep_batch=True).where(F.col("batch").cast("string").startswith(self.batch + "-"))
         total = steps.agg(F.sum("rows")).first()[0]
         self.event("end", rows=int(total or 0))
