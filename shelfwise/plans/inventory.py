@@ -83,10 +83,7 @@ def load_inventory(run: SalesRun, load_date: dt.datetime = cal.QUARTER_LOAD) ->
 
 def current_inventory(wh: Warehouse) -> DataFrame:
     """The inventory facts as loaded: per snapshot date, the rows of the latest batch that loaded that date."""
-    loaded = wh.read("fact_inventory", keep_batch=True).withColumn("batch", F.col("batch").cast("string"))
-    # One row per snapshot date: bounded by the calendar, so it is broadcast.
-    latest = loaded.groupBy("snapshot_date").agg(F.max("batch").alias("batch"))
-    return loaded.join(F.broadcast(latest), ["snapshot_date", "batch"]).select(*INVENTORY_FACT_COLUMNS)
+    return wh.read_replacing("fact_inventory", "snapshot_date").select(*INVENTORY_FACT_COLUMNS)
 
 
 def _run(spark: SparkSession, tables_dir: str, name: str) -> SalesRun:

@@ -67,7 +67,7 @@ def sales_summary_day_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = sales_run(spark, tables_dir, "summary-day-store")
     summary = day_store_summary(run.facts(), _stores(run))
     run.wh.write(summary, "sales_summary_day_store", batch_id(cal.QUARTER_LOAD), partition_by=["sale_date"])
-    return run.wh.read("sales_summary_day_store").select(summary.columns)
+    return run.wh.read_replacing("sales_summary_day_store", "sale_date").select(summary.columns)
 
 
 def sales_summary_month_category(spark: SparkSession, tables_dir: str) -> DataFrame:

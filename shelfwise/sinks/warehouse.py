@@ -121,6 +121,18 @@ class Warehouse:
         df = self.spark.read.option("basePath", base).parquet(*[b["path"] for b in batches])
         return df.drop("attempt") if keep_batch else df.drop("batch", "attempt")
 
+    def read_replacing(self, table: str, partition_col: str) -> DataFrame | None:
+        """Rows of a table whose batches replace partitions: per ``partition_col`` value, the latest batch's rows.
+
+        The partition values are days, so the per-value table is small and broadcast.
+        """
+        loaded = self.read(table, keep_batch=True)
+        if loaded is None:
+            return None
+        loaded = loaded.withColumn("batch", F.col("batch").cast("string"))
+        latest = loaded.groupBy(partition_col).agg(F.max("batch").alias("batch"))
+        return loaded.join(F.broadcast(latest), [partition_col, "batch"]).drop("batch")
+
     def read_batch(self, table: str, batch: str) -> DataFrame | None:
         found = [b for b in self.batches(table) if b["batch_id"] == batch]
         if not found:

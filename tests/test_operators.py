@@ -144,3 +144,12 @@ def test_high_watermark_floor(spark):
     from shelfwise.operators.watermarks import high_watermark
     empty = spark.createDataFrame([], "ts timestamp_ntz")
     assert high_watermark(empty, "ts").first()[0] == dt.datetime(1900, 1, 1)
+
+
+def test_later_batch_replaces_its_partitions(spark, warehouse):
+    first = spark.createDataFrame([(dt.date(2024, 1, 1), 1), (dt.date(2024, 1, 2), 2)], "d date, v int")
+    second = spark.createDataFrame([(dt.date(2024, 1, 2), 20), (dt.date(2024, 1, 3), 30)], "d date, v int")
+    warehouse.write(first, "t", "b1", partition_by=["d"])
+    warehouse.write(second, "t", "b2", partition_by=["d"])
+    got = sorted((r["d"].day, r["v"]) for r in warehouse.read_replacing("t", "d").collect())
+    assert got == [(1, 1), (2, 20), (3, 30)]
