@@ -16,10 +16,11 @@ Plan of the merge, per batch of staged sales:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import money
@@ -124,8 +125,10 @@ def merge_sales(wh: Warehouse, staged: DataFrame, dims: Dimensions, as_of: dt.da
     batch = batch or batch_id(as_of)
     existing = wh.read(fact_table, before=batch)
     slices = [slice_col] if slice_col else []
-    unique = latest_per_key(staged.select(*POS_SALES_COLUMNS, "recorded_at", *slices),
-                            ["transaction_id", *slices], "recorded_at")
+    # The input is counted on the same pass that deduplicates it, not by a second scan.
+    seen = Observation(f"merge-input-{uuid.uuid4().hex[:8]}")
+    observed = staged.select(*POS_SALES_COLUMNS, "recorded_at", *slices).observe(seen, F.count(F.lit(1)).alias("n"))
+    unique = latest_per_key(observed, ["transaction_id", *slices], "recorded_at")
     if existing is not None:
         unique = unique.join(fact_ids(existing), "transaction_id", "left_anti")
     labelled = with_metrics(resolve_keys(unique, dims)).withColumn("reject_reason", merge_reason())
@@ -160,7 +163,7 @@ def merge_sales(wh: Warehouse, staged: DataFrame, dims: Dimensions, as_of: dt.da
         n_facts = wh.write(layout_facts(facts), fact_table, batch, partition_by=["month"])
     finally:
         labelled.unpersist()
-    n_input = staged.count()
+    n_input = int(seen.get["n"])
     counts = {"input": n_input, "facts": n_facts, "rejects": n_rejects, "skipped": n_input - n_facts - n_rejects}
     # Audit row of the load: every input row is a fact, a reject or a skipped duplicate.
     audit = wh.spark.range(1).select(F.lit(fact_table).alias("fact_table"), F.lit(batch).alias("batch_id"),
