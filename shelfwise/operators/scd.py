@@ -65,7 +65,7 @@ def classify_changes(current: DataFrame, incoming: DataFrame, key: str, fixed: l
 
 def scd2_apply(dim: DataFrame | None, incoming: DataFrame, *, key: str, surrogate_key: str,
                attributes: list[str], as_of: Column,
-               new_version: Callable[[str, str], Column]) -> DataFrame:
+               new_version: Callable[[str, str], Column], start_after: int | None = None) -> DataFrame:
     """Apply one batch to a Type 2 dimension and return every version.
 
     ``incoming`` has one row per ``key`` with ``attributes``. ``new_version(c, i)``
@@ -76,7 +76,7 @@ def scd2_apply(dim: DataFrame | None, incoming: DataFrame, *, key: str, surrogat
     """
     cols = [surrogate_key, key, *attributes, *VALIDITY_COLUMNS]
     inc = incoming.select(key, *attributes)
-    start = max_key(dim, surrogate_key)
+    start = start_after if start_after is not None else max_key(dim, surrogate_key)
     if dim is None:
         dim = _empty_dim(inc, surrogate_key, VALIDITY_COLUMNS).select(*cols)
     history = dim.where(~F.col("is_current")).select(*cols)
@@ -104,7 +104,8 @@ def scd2_apply(dim: DataFrame | None, incoming: DataFrame, *, key: str, surrogat
 
 
 def scd1_apply(dim: DataFrame | None, incoming: DataFrame, *, key: str, surrogate_key: str,
-               attributes: list[str], as_of: Column | None = None, validity: bool = False) -> DataFrame:
+               attributes: list[str], as_of: Column | None = None, validity: bool = False,
+               start_after: int | None = None) -> DataFrame:
     """Apply one batch to a Type 1 dimension: overwrite in place, insert new keys.
 
     The incoming row wins, NULLs included; an existing row keeps its surrogate
@@ -114,7 +115,7 @@ def scd1_apply(dim: DataFrame | None, incoming: DataFrame, *, key: str, surrogat
     extra = ["start_date", "end_date", "is_current"] if validity else []
     cols = [surrogate_key, key, *attributes, *extra]
     inc = incoming.select(key, *attributes)
-    start = max_key(dim, surrogate_key)
+    start = start_after if start_after is not None else max_key(dim, surrogate_key)
     if dim is None:
         dim = _empty_dim(inc, surrogate_key, extra).select(*cols)
     joined = dim.select(*cols).alias("c").join(inc.alias("i"), F.col(f"c.{key}") == F.col(f"i.{key}"), "full_outer")

@@ -73,11 +73,12 @@ def latest_stores(stores: DataFrame) -> DataFrame:
     return latest_per_key(stores, ["store_id"], "updated_at").select(*STORE_COLUMNS)
 
 
-def load_store_dim(current: DataFrame | None, stores: DataFrame) -> DataFrame:
+def load_store_dim(current: DataFrame | None, stores: DataFrame, start_after: int | None = None) -> DataFrame:
     """Type 1 store dimension: unique on store id, keys stable across loads."""
     incoming = latest_stores(stores)
     require_unique(incoming, ["store_id"], "store dimension input")
-    dim = scd1_apply(current, incoming, key="store_id", surrogate_key="store_key", attributes=STORE_COLUMNS[1:])
+    dim = scd1_apply(current, incoming, key="store_id", surrogate_key="store_key", attributes=STORE_COLUMNS[1:],
+                     start_after=start_after)
     return dim.select(*STORE_DIM_COLUMNS)
 
 
@@ -107,18 +108,20 @@ def product_load_rows(catalog: DataFrame, costs: DataFrame, since: dt.datetime |
     return latest.join(costs.select("product_id", "unit_cost"), "product_id", "left")
 
 
-def load_product_dim(current: DataFrame | None, incoming: DataFrame, as_of: dt.datetime) -> DataFrame:
+def load_product_dim(current: DataFrame | None, incoming: DataFrame, as_of: dt.datetime,
+                     start_after: int | None = None) -> DataFrame:
     """Type 1 product dimension: overwrite attributes, insert new products, keep keys and start dates."""
     dim = scd1_apply(current, incoming, key="product_id", surrogate_key="product_key",
-                     attributes=PRODUCT_ATTRIBUTES, as_of=ts(as_of), validity=True)
+                     attributes=PRODUCT_ATTRIBUTES, as_of=ts(as_of), validity=True, start_after=start_after)
     return dim.select(*PRODUCT_DIM_COLUMNS)
 
 
 # -- customer -----------------------------------------------------------------------
-def customer_scd2_night(current: DataFrame | None, incoming: DataFrame, as_of: dt.datetime) -> DataFrame:
+def customer_scd2_night(current: DataFrame | None, incoming: DataFrame, as_of: dt.datetime,
+                        start_after: int | None = None) -> DataFrame:
     """Type 2: a change to any tracked attribute (null-safe) expires the current row and inserts a version."""
     return scd2_apply(current, incoming, key="customer_id", surrogate_key="customer_key",
-                      attributes=CUSTOMER_ATTRIBUTES, as_of=ts(as_of),
+                      attributes=CUSTOMER_ATTRIBUTES, as_of=ts(as_of), start_after=start_after,
                       new_version=lambda c, i: any_differs(CUSTOMER_TRACKED, c, i)).select(*CUSTOMER_DIM_COLUMNS)
 
 
@@ -129,13 +132,14 @@ def classify_customers(current: DataFrame | None, incoming: DataFrame) -> DataFr
     return classify_changes(current.where("is_current"), incoming, "customer_id", CUSTOMER_FIXED, CUSTOMER_CHANGING)
 
 
-def customer_classified_night(current: DataFrame | None, incoming: DataFrame, as_of: dt.datetime) -> DataFrame:
+def customer_classified_night(current: DataFrame | None, incoming: DataFrame, as_of: dt.datetime,
+                              start_after: int | None = None) -> DataFrame:
     """Data-flow variant: only 'changing' rows expire and insert; 'new' rows insert; others change nothing."""
     labelled = classify_customers(current, incoming)
     # Keys labelled fixed or unchanged are left out of the batch, so their rows stay as they are.
     batch = labelled.where(F.col("change_class").isin("new", "changing")).drop("change_class")
     return scd2_apply(current, batch, key="customer_id", surrogate_key="customer_key",
-                      attributes=CUSTOMER_ATTRIBUTES, as_of=ts(as_of),
+                      attributes=CUSTOMER_ATTRIBUTES, as_of=ts(as_of), start_after=start_after,
                       new_version=lambda c, i: F.lit(True)).select(*CUSTOMER_DIM_COLUMNS)
 
 
@@ -153,7 +157,8 @@ class DimensionLoader:
 
     def store_dim(self, stores: DataFrame, as_of: dt.datetime) -> DataFrame:
         current = self.wh.read("dim_store", latest_only=True)
-        self.wh.write(load_store_dim(current, stores), "dim_store", batch_id(as_of))
+        start = self.wh.noted_max("dim_store")
+        self.wh.write(load_store_dim(current, stores, start), "dim_store", batch_id(as_of), max_of="store_key")
         return self.wh.read("dim_store", latest_only=True)
 
     def product_dim(self, catalog: DataFrame, prices: DataFrame, loads=cal.PRODUCT_LOADS,
@@ -165,9 +170,9 @@ class DimensionLoader:
             current = self.wh.read("dim_product", latest_only=True, before=batch_id(as_of))
             until = as_of if i < len(loads) - 1 else None
             incoming = product_load_rows(catalog, costs, previous, until)
-            dim = load_product_dim(current, incoming, as_of)
+            dim = load_product_dim(current, incoming, as_of, self.wh.noted_max("dim_product", before=batch_id(as_of)))
             require_unique(dim.where("is_current"), ["product_id"], "product dimension")
-            self.wh.write(dim, "dim_product", batch_id(as_of))
+            self.wh.write(dim, "dim_product", batch_id(as_of), max_of="product_key")
             previous = as_of
         return self.wh.read("dim_product", latest_only=True)
 
@@ -178,8 +183,8 @@ class DimensionLoader:
         step = customer_classified_night if classified else customer_scd2_night
         for night in nights:
             current = self.wh.read(table, latest_only=True, before=batch_id(night))
-            dim = step(current, incoming_customers(crm, night), night)
-            self.wh.write(dim, table, batch_id(night))
+            dim = step(current, incoming_customers(crm, night), night, self.wh.noted_max(table, before=batch_id(night)))
+            self.wh.write(dim, table, batch_id(night), max_of="customer_key")
         return self.wh.read(table, latest_only=True)
 
 

@@ -50,20 +50,24 @@ class Warehouse:
 
     # -- writing -------------------------------------------------------------
     def write(self, df: DataFrame, table: str, batch: str, partition_by: list[str] | None = None,
-              count: bool = True, note: str | None = None) -> int | None:
+              count: bool = True, note: str | None = None, max_of: str | None = None) -> int | None:
         """Write ``df`` as batch ``batch`` of ``table`` and commit it; returns the row count.
 
-        The count comes from an observation on the write itself, not a second scan.
+        The count (and, with ``max_of``, the greatest value of that column, kept as
+        the commit's note) come from an observation on the write itself, not a second scan.
         """
         path = f"{self.root}/{table}/batch={batch}/attempt={uuid.uuid4().hex[:12]}"
         obs = Observation(f"w{uuid.uuid4().hex[:8]}")
-        out = df.observe(obs, F.count(F.lit(1)).alias("rows")) if count else df
+        metrics = [F.count(F.lit(1)).alias("rows")] + ([F.max(max_of).alias("mx")] if max_of else [])
+        out = df.observe(obs, *metrics) if (count or max_of) else df
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         release_held()
-        rows = int(obs.get["rows"]) if count else None
+        rows = int(obs.get["rows"]) if (count or max_of) else None
+        if max_of and note is None:
+            note = str(obs.get["mx"] if obs.get["mx"] is not None else 0)
         self.commit(table, batch, path, rows, note)
         return rows
 
@@ -139,6 +143,13 @@ class Warehouse:
             return None
         return self.spark.read.option("basePath", f"{self.root}/{table}").parquet(found[0]["path"]).drop("batch", "attempt")
 
+    def noted_max(self, table: str, before: str | None = None) -> int | None:
+        """The greatest key recorded by the latest snapshot write before ``before``, when recorded."""
+        info = self.latest_batch_info(table, before)
+        if info is None:
+            return 0
+        return int(info["note"]) if info.get("note") not in (None, "") else None
+
     def latest_batch_info(self, table: str, before: str | None = None) -> dict | None:
         batches = [b for b in self.batches(table) if before is None or b["batch_id"] < before]
         return batches[-1] if batches else None
