@@ -110,17 +110,20 @@ def blocks(texts: pa.Array | pa.ChunkedArray, fold: bool) -> Iterator[tuple[int,
         at = to
 
 
-def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(index of the first word, Rabin-Karp hash) of every run of ``size`` words within one text."""
+def fits(words: Words, size: int) -> np.ndarray:
+    """Whether ``size`` words of one text begin at each word."""
+    left = np.repeat(words.first[1:], np.diff(words.first)) - np.arange(len(words.hashes))
+    return left >= size
+
+
+def windows(words: Words, size: int, begin: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(index of the first word, Rabin-Karp hash) of every run of ``size`` words within one text.
+
+    ``begin`` limits the runs to those that begin at true values.
+    """
     n = len(words.hashes)
-    if n < size:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     up, down = WORD_POWERS.upto(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(words.hashes * up[:n], out=sums[1:])
-    fits = np.ones(n + 1, bool)
-    back = np.minimum(np.diff(words.first), size - 1)
-    for k in range(1, size):  # the last size - 1 words of a text begin no window
-        fits[(words.first[1:] - k)[back >= k]] = False
-    at = np.flatnonzero(fits[:n])
+    at = np.flatnonzero(fits(words, size) if begin is None else fits(words, size) & begin)
     return at, mix((sums[at + size] - sums[at]) * down[at])
