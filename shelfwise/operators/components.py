@@ -1,19 +1,16 @@
-"""Connected components of records linked through shared values.
-
-Records are linked when they share a link value (a clean email, a phone). The
-graph is kept bipartite, record -> value, so a value held by many records
-costs one membership row per record instead of all pairs. Labels are the least
-record id of a component and are found by alternating two aggregations until
-nothing changes:
-
-    value label  = min(label of its records)          (groupBy value)
-    record label = min(own label, labels of its values) (groupBy record)
-
-Each round is a pair of shuffles with partial aggregation, so a value shared by
-a third of all records is still split across tasks; adaptive execution splits
-the skewed side of the membership join. Each round's labels are checkpointed to
-reliable storage to keep the lineage short. The number of rounds is bounded by
-the diameter of the largest component.
+"""Connected components of records linked in pairs or through shared values.
+
+A value held by many records (an email, a phone) links each of them to the least
+record that holds it: one link per record, never all pairs. Each round then
+applies two steps to the links, both plain aggregations and joins:
+
+    large star: link every greater neighbour of a record to its least neighbour
+    small star: link a record and its lesser neighbours to the least of them
+
+Chains shorten by a factor each round, so the number of rounds grows with the
+logarithm of the longest chain and needs no limit. Partial aggregation and
+adaptive skew joins spread a record with very many links. Each round's links go
+to reliable storage, which keeps the lineage short.
 """
 
 from __future__ import annotations
@@ -24,25 +21,38 @@ from pyspark.sql import functions as F
 from shelfwise.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, node_col: str, link_col: str,
-                         max_rounds: int = 200) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.union(links.select("b", "a")).toDF("a", "b")
+    least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Links have ``a`` greater than ``b``."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    lesser = links.join(least, "a").where("b <> least").select("b", "least")
+    return lesser.union(least).toDF("a", "b").distinct()
+
+
+def components_of_links(links: DataFrame) -> DataFrame:
+    """(node, component) for every node in ``links`` (its first two columns); component is the least node reachable."""
+    checkpoint_dir(links.sparkSession)
+    a, b = links.columns[:2]
+    links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b").distinct().checkpoint()
+    before = None
+    while True:
+        state = links.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before or not state[0]:
+            break
+        before, links = state, _small_star(_large_star(links)).checkpoint()
+    roots = links.select("b", "b").distinct()
+    return links.union(roots).toDF("node", "component")
+
+
+def connected_components(nodes: DataFrame, memberships: DataFrame, node_col: str, link_col: str) -> DataFrame:
     """(node_col, component) for every node; component is the least node id it is connected to."""
-    checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select(node_col).distinct().withColumn("component", F.col(node_col))
-    members = memberships.select(node_col, link_col).where(F.col(link_col).isNotNull()).distinct()
-    members = members.checkpoint(eager=True)
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        link_label = (members.join(labels, node_col).groupBy(link_col)
-                      .agg(F.min("component").alias("link_component")))
-        offered = (members.join(link_label, link_col).groupBy(node_col)
-                   .agg(F.min("link_component").alias("offered")))
-        nxt = (labels.join(offered, node_col, "left")
-               .select(node_col, F.least(F.col("component"), F.coalesce("offered", "component")).alias("component"),
-                       (F.coalesce(F.col("offered") < F.col("component"), F.lit(False))).alias("moved")))
-        nxt = nxt.checkpoint(eager=True)
-        moved = nxt.where("moved").limit(1).count()
-        labels = nxt.drop("moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    members = memberships.select(F.col(node_col).alias("a"), F.col(link_col).alias("link")).where(F.col("link").isNotNull())
+    first = members.groupBy("link").agg(F.min("a").alias("b"))
+    found = components_of_links(members.join(first, "link").select("a", "b"))
+    return (nodes.select(node_col).distinct().join(found.withColumnRenamed("node", node_col), node_col, "left")
+            .withColumn("component", F.coalesce("component", node_col)))
