@@ -146,7 +146,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = (chunks.rows.groupBy("chunk").cogroup(repeated.groupBy("chunk")).applyInArrow(_with_shared, "doc_id long, shingles array<long>, shared long")
             .where(100 * F.col("shared") >= PERCENT * F.size("shingles")).checkpoint())
 
-    members = banded.join(sets.select("doc_id", "shared"), "doc_id").checkpoint()
+    bands = classes.select(F.col("class_id").alias("doc_id"), "bands")
+    members = banded.join(sets.select("doc_id", "shared").join(bands, "doc_id"), "doc_id").checkpoint()
     hubs = members.groupBy("band").agg(F.min(F.struct((F.col("n") - F.col("shared")).alias("own"), "doc_id", "n", "shared")).alias("hub")).select("band", "hub.*")
     near = (members.alias("x").join(hubs.alias("y"), "band").where((F.col("x.doc_id") != F.col("y.doc_id")) & _possible("x", "y"))
             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
@@ -157,7 +158,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                 .join(hubs.select("band", F.col("doc_id").alias("hub")), "band").join(labels.toDF("hub", "hub_component"), "hub", "left")
                 .withColumn("stray", F.col("component") != F.coalesce("hub_component", "hub")).checkpoint())
     x, y = labelled.where("stray").alias("x"), labelled.alias("y")
-    rest = (x.join(y, "band").where((F.col("x.component") != F.col("y.component")) & _possible("x", "y"))
+    first_met = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")  # a pair that shares many bands is one row
+    rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & _possible("x", "y") & first_met)
             .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct())
     components = components_of_links(links.union(_links(rest, sets))).toDF("class_id", "component_id")
 
