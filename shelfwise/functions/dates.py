@@ -12,7 +12,13 @@ def ts(value: str | dt.datetime) -> Column:
     """A zone-free timestamp literal."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    # From text: a Python datetime would pass through the time zone of the process.
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
+
+
+def literal(value: object, kind: str) -> Column:
+    """A literal of SQL type ``kind``; times keep what their clock shows."""
+    return ts(value) if isinstance(value, dt.datetime) else F.lit(value).cast(kind)
 
 
 def day(value: str | dt.date) -> Column:
@@ -35,8 +41,3 @@ def floor_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, floored (negative when end precedes start)."""
     micros = F.timestamp_diff("MICROSECOND", start, end)
     return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
-
-
-def render_timestamp(c: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` plus a fraction without trailing zeros when it is non-zero."""
-    return c.cast("timestamp_ntz").cast("string")

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.dates import ts
+
 STATE_SCHEMA = ("source_table string, watermark_column string, watermark_value string, value_type string, "
                 "last_update_date timestamp_ntz")
 MAXIMA_SCHEMA = "source_table string, batch_max timestamp_ntz"
@@ -40,7 +42,7 @@ def batch_maximum(batch: DataFrame, source_table: str, column: str) -> DataFrame
 
 def high_watermark(batch: DataFrame, column: str, floor: dt.datetime = dt.datetime(1900, 1, 1)) -> DataFrame:
     """One row: the greatest value of ``column``, or ``floor`` when there are no rows."""
-    return batch.agg(F.coalesce(F.max(F.col(column).cast("timestamp_ntz")), F.lit(floor).cast("timestamp_ntz"))
+    return batch.agg(F.coalesce(F.max(F.col(column).cast("timestamp_ntz")), ts(floor))
                      .alias("high_watermark"))
 
 
@@ -55,4 +57,4 @@ def advance_watermarks(state: DataFrame, maxima: DataFrame, as_of: dt.datetime)
         "source_table", "watermark_column",
         F.when(moved, render_value(new, F.col("value_type"))).otherwise(F.col("watermark_value")).alias("watermark_value"),
         "value_type",
-        F.when(moved, F.lit(as_of).cast("timestamp_ntz")).otherwise(F.col("last_update_date")).alias("last_update_date"))
+        F.when(moved, ts(as_of)).otherwise(F.col("last_update_date")).alias("last_update_date"))

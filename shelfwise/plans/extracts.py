@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import ts
+from shelfwise.functions.dates import literal, ts
 from shelfwise.operators.watermarks import advance_watermarks, batch_maximum, seed_state
 from shelfwise.plans import calendar as cal
 from shelfwise.plans.customers import extract_of
@@ -33,7 +33,7 @@ def log_extract(wh: Warehouse, source: str, as_of: dt.datetime, rows: int, statu
     values = [(source, "string", "source_system"), (as_of, "timestamp_ntz", "extract_date"),
               (rows, "bigint", "row_count"), (status, "string", "extract_status"),
               (batch_id(as_of), "string", "batch_id")]
-    log = wh.spark.range(1).select(*[F.lit(v).cast(t).alias(n) for v, t, n in values])
+    log = wh.spark.range(1).select(*[literal(v, t).alias(n) for v, t, n in values])
     wh.write(log, "extract_log", batch_id(as_of) + "-" + source, count=False)
 
 
@@ -52,7 +52,7 @@ def stage_pos_batch(wh: Warehouse, sales: DataFrame, since: dt.datetime, as_of:
     observed = rows.observe(obs, F.count(F.lit(1)).alias("n"), F.max("transaction_date").alias("mx"))
     path_note = None
     n = wh.write(observed, table, batch_id(as_of), note=path_note)
-    mx = obs.get["mx"]
+    mx = obs.get.get("mx")
     new_mark = max(since, mx) if mx is not None else since
     return n, new_mark
 
@@ -102,7 +102,7 @@ class NightlyPosExtract:
         obs = Observation(f"night{batch_id(night)}")
         path = f"{self.wh.root}/{self.TABLE}/batch={batch_id(night)}/attempt={dt.datetime.now():%H%M%S%f}"
         rows.observe(obs, F.count(F.lit(1)).alias("n"), F.max("transaction_date").alias("mx")).write.parquet(path)
-        mx = obs.get["mx"]
+        mx = obs.get.get("mx")
         mark = max(since, mx) if mx is not None else since
         self.wh.commit(self.TABLE, batch_id(night), path, int(obs.get["n"]), mark.isoformat())
 

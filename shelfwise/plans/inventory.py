@@ -29,6 +29,9 @@ INVENTORY_FACT_COLUMNS = ["date_key", "store_key", "product_key", "store_id", "p
                           "quantity_on_hand", "quantity_on_order", "reorder_point", "inventory_value",
                           "days_of_supply", "load_date"]
 
+#: Days of supply beyond the int range are reported as its end.
+MAX_DAYS = 2**31 - 1
+
 
 def trailing_units(facts: DataFrame, snapshot_dates: DataFrame, days: int = SUPPLY_WINDOW_DAYS) -> DataFrame:
     """Units sold per (snapshot_date, store_key, product_key) in the ``days`` days ending on the snapshot."""
@@ -64,7 +67,7 @@ def build_inventory_facts(snapshots: DataFrame, dims: Dimensions, facts: DataFra
         "quantity_on_order", "reorder_point",
         money.to_money(F.col("quantity_on_hand") * F.col("unit_cost")).alias("inventory_value"),
         F.when(F.coalesce(F.col("units"), F.lit(0)) == 0, F.lit(None).cast("int"))
-        .otherwise(F.floor(F.col("quantity_on_hand") * F.lit(days) / F.col("units")).cast("int")).alias("days_of_supply"),
+        .otherwise(F.least(F.floor(F.col("quantity_on_hand").cast("bigint") * days / F.col("units")), F.lit(MAX_DAYS)).cast("int")).alias("days_of_supply"),
         ts(load_date).alias("load_date")))
     return out, bad.unionByName(unmatched)
 

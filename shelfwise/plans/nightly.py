@@ -22,13 +22,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import ts
+from shelfwise.functions.dates import literal, ts
 from shelfwise.operators.reconcile import profile_columns
 from shelfwise.operators.watermarks import advance_watermarks, batch_maximum, seed_state
 from shelfwise.plans import calendar as cal
 from shelfwise.plans.customers import clean_extract, customer_issue_log, extract_active
 from shelfwise.plans.dimensions import DimensionLoader, load_all, supplier_candidates
-from shelfwise.plans.extracts import SEED_MARKS, convert_inventory, log_extract, pos_rows_since
+from shelfwise.plans.extracts import SEED_MARKS, convert_inventory, log_extract, last_extract_times
 from shelfwise.plans.inventory import build_inventory_facts, current_inventory
 from shelfwise.plans.orders import parse_orders
 from shelfwise.plans.sales import Dimensions, merge_sales, read_facts
@@ -66,17 +66,17 @@ class NightlyLoad:
                   (kind, "string", "event_type"), (dt.datetime.now(), "timestamp_ntz", "event_time"),
                   (rows, "bigint", "rows_processed"), (message, "string", "message"),
                   (socket.gethostname(), "string", "server_name"), (getpass.getuser(), "string", "user_name")]
-        row = self.spark.range(1).select(*[F.lit(v).cast(t).alias(n) for v, t, n in values])
+        row = self.spark.range(1).select(*[literal(v, t).alias(n) for v, t, n in values])
         self.wh.write(row, "run_events", f"{self.batch}-{kind}-{dt.datetime.now():%H%M%S%f}", count=False)
 
     # -- steps -----------------------------------------------------------------------
     def extract_pos(self) -> int:
-        state = self.wh.read("watermarks", latest_only=True, before=self.batch)
-        since = cal.WATERMARK_FLOOR
-        if state is not None:
-            mark = state.where(F.col("source_table") == "pos_sales").select("watermark_value").first()
-            since = dt.datetime.fromisoformat(mark[0]) if mark else since
-        rows = pos_rows_since(self.src.pos_sales, since, self.as_of).select(
+        """Stage what landed since the last extract, so that sales which land late are not lost."""
+        log = self.wh.read("extract_log")
+        since = None if log is None else (last_extract_times(log.where(F.col("extract_date") < ts(self.as_of)))
+                                          .where(F.col("source_system") == "POS").select("last_extract_date").first())
+        landed = self.src.pos_sales.where(F.col("recorded_at") <= ts(self.as_of))
+        rows = (landed.where(F.col("recorded_at") > ts(since[0])) if since else landed).select(
             *POS_SALES_COLUMNS, "recorded_at", ts(self.as_of).alias("extract_date"), F.lit("POS").alias("source_system"))
         n = self.wh.write(rows, "pos_staging", self.batch)
         log_extract(self.wh, "POS", self.as_of, n)
@@ -200,7 +200,7 @@ class NightlyLoad:
         step: Callable[[], int] = getattr(self, name)
         rows = step()
         marker = self.spark.range(1).select(F.lit(name).alias("step"), F.lit(rows).cast("bigint").alias("rows"),
-                                            F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("finished_at"))
+                                            ts(dt.datetime.now()).alias("finished_at"))
         self.wh.write(marker, "run_steps", f"{self.batch}-{self.STEPS.index(name):02d}-{name}", count=False)
         return rows
 

@@ -87,9 +87,14 @@ def with_metrics(rows: DataFrame) -> DataFrame:
             .withColumn("discount_amount", money.discount_amount(F.col("revenue"), F.col("discount"))))
 
 
+def sellable() -> F.Column:
+    """Whether quantity and price are known and positive."""
+    return F.coalesce((F.col("quantity") > 0) & (F.col("unit_price") > 0), F.lit(False))
+
+
 def merge_reason() -> F.Column:
     """First failing check of the merge, or NULL for a loadable row."""
-    return (F.when((F.col("quantity") <= 0) | (F.col("unit_price") <= 0), "non_positive")
+    return (F.when(~sellable(), "non_positive")
             .when(F.col("store_key").isNull(), "unknown_store")
             .when(F.col("product_key").isNull(), "unknown_product")
             .when(F.col("date_key").isNull(), "unknown_date"))
@@ -100,10 +105,9 @@ def fact_ids(facts: DataFrame | None) -> DataFrame | None:
 
 
 def layout_facts(facts: DataFrame) -> DataFrame:
-    """Range-partition and sort facts by date and store, so month folders hold sorted files."""
-    n = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Range-partition and sort facts by date and store, so month folders hold sorted files; a large store's day is split."""
     return (facts.withColumn("month", month_label(F.col("transaction_date")))
-            .repartitionByRange(n, "date_key", "store_key").sortWithinPartitions("date_key", "store_key"))
+            .repartitionByRange("date_key", "store_key", "transaction_id").sortWithinPartitions("date_key", "store_key"))
 
 
 def merge_sales(wh: Warehouse, staged: DataFrame, dims: Dimensions, as_of: dt.datetime,
@@ -123,7 +127,7 @@ def merge_sales(wh: Warehouse, staged: DataFrame, dims: Dimensions, as_of: dt.da
     (input = facts + rejects + skipped).
     """
     batch = batch or batch_id(as_of)
-    existing = wh.read(fact_table, before=batch)
+    existing = wh.read(fact_table, excluding=batch)  # later batches too: a rerun must not load what they hold
     slices = [slice_col] if slice_col else []
     # The input is counted on the same pass that deduplicates it, not by a second scan.
     seen = Observation(f"merge-input-{uuid.uuid4().hex[:8]}")
@@ -163,7 +167,9 @@ def merge_sales(wh: Warehouse, staged: DataFrame, dims: Dimensions, as_of: dt.da
         n_facts = wh.write(layout_facts(facts), fact_table, batch, partition_by=["month"])
     finally:
         labelled.unpersist()
-    n_input = int(seen.get["n"])
+    n_input = seen.get.get("n")
+    if n_input is None:  # a plan found to be empty while it runs drops the observation
+        n_input = staged.count()
     counts = {"input": n_input, "facts": n_facts, "rejects": n_rejects, "skipped": n_input - n_facts - n_rejects}
     # Audit row of the load: every input row is a fact, a reject or a skipped duplicate.
     audit = wh.spark.range(1).select(F.lit(fact_table).alias("fact_table"), F.lit(batch).alias("batch_id"),
@@ -193,7 +199,7 @@ def transform_sales(wh: Warehouse, sales: DataFrame, dims: Dimensions, as_of: dt
     rows = with_metrics(resolve_keys(recent, dims))
     status = (F.when(F.col("date_key").isNull(), "unknown_date").when(F.col("store_key").isNull(), "unknown_store")
               .when(F.col("product_key").isNull(), "unknown_product")
-              .when((F.col("quantity") <= 0) | (F.col("unit_price") <= 0), "invalid").otherwise("loaded"))
+              .when(~sellable(), "invalid").otherwise("loaded"))
     out = rows.select(
         "transaction_id", "recorded_at", status.alias("status"), "date_key", "store_key", "product_key",
         "customer_key", "quantity", "unit_price", "revenue", "discount_amount",

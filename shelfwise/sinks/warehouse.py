@@ -16,17 +16,20 @@ as its latest snapshot (dimensions, watermark state).
 from __future__ import annotations
 
 import datetime as dt
+import json
 import threading
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from shelfwise.functions.dates import literal
 from shelfwise.operators.keys import release_held
 
 COMMIT_SCHEMA = ("table_name string, batch_id string, path string, row_count bigint, "
-                 "note string, committed_at timestamp_ntz")
+                 "note string, committed_at timestamp_ntz, row_schema string")
 
 
 def batch_id(as_of: dt.datetime | dt.date | str) -> str:
@@ -65,22 +68,24 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         release_held()
-        rows = int(obs.get["rows"]) if (count or max_of) else None
+        # A plan found to be empty while it runs may drop the observation with its rows.
+        rows = int(obs.get.get("rows", 0)) if (count or max_of) else None
         if max_of and note is None:
-            note = str(obs.get["mx"] if obs.get["mx"] is not None else 0)
-        self.commit(table, batch, path, rows, note)
+            note = str(obs.get.get("mx") or 0)
+        self.commit(table, batch, path, rows, note, df.schema.json())
         return rows
 
-    def commit(self, table: str, batch: str, path: str, rows: int | None, note: str | None = None) -> None:
-        row = (table, batch, path, rows, note, dt.datetime.now())
-        types = ["string", "string", "string", "bigint", "string", "timestamp_ntz"]
-        names = ["table_name", "batch_id", "path", "row_count", "note", "committed_at"]
+    def commit(self, table: str, batch: str, path: str, rows: int | None, note: str | None = None,
+               row_schema: str | None = None) -> None:
+        row = (table, batch, path, rows, note, dt.datetime.now(), row_schema)
+        types = ["string", "string", "string", "bigint", "string", "timestamp_ntz", "string"]
+        names = ["table_name", "batch_id", "path", "row_count", "note", "committed_at", "row_schema"]
         # Literals keep the one-row commit entirely in the JVM (no Python rows to convert).
-        entry = self.spark.range(1).select(*[F.lit(v).cast(t).alias(n) for v, t, n in zip(row, types, names)])
+        entry = self.spark.range(1).select(*[literal(v, t).alias(n) for v, t, n in zip(row, types, names)])
         # Each commit is its own folder, so concurrent jobs never share a write location.
         entry.write.parquet(f"{self.root}/_commits/{uuid.uuid4().hex}")
         with self._lock:
-            self._load_log().append(dict(zip(["table_name", "batch_id", "path", "row_count", "note", "committed_at"], row)))
+            self._load_log().append(dict(zip(names, row)))
 
     # -- reading -------------------------------------------------------------
     def commits(self, table: str | None = None) -> DataFrame | None:
@@ -105,22 +110,26 @@ class Warehouse:
         return [latest[b] for b in sorted(latest)]
 
     def read(self, table: str, latest_only: bool = False, before: str | None = None,
-             keep_batch: bool = False) -> DataFrame | None:
-        """Committed rows of ``table``: all batches, or only the latest (optionally before a batch).
+             keep_batch: bool = False, excluding: str | None = None) -> DataFrame | None:
+        """Committed rows of ``table``: all batches, or only the latest (optionally before a batch, or without one).
 
-        With ``keep_batch`` the rows carry their ``batch`` id.
+        With ``keep_batch`` the rows carry their ``batch`` id. None means that no
+        such batch was ever written; batches without rows give an empty table.
         """
         batches = self.batches(table)
         if before is not None:
             batches = [b for b in batches if b["batch_id"] < before]
+        batches = [b for b in batches if b["batch_id"] != excluding]
         if not batches:
             return None
         if latest_only:
             batches = batches[-1:]
         # A batch that wrote no rows may have left no Parquet file to read.
+        last = batches[-1]
         batches = [b for b in batches if b["row_count"] != 0]
         if not batches:
-            return None
+            empty = self.spark.createDataFrame([], StructType.fromJson(json.loads(last["row_schema"])))
+            return empty.withColumn("batch", F.lit(last["batch_id"])) if keep_batch else empty
         base = f"{self.root}/{table}"
         df = self.spark.read.option("basePath", base).parquet(*[b["path"] for b in batches])
         return df.drop("attempt") if keep_batch else df.drop("batch", "attempt")

@@ -10,6 +10,7 @@ source query where the driver allows.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,9 @@ def sql_literal(value) -> str:
 
 
 def bind(query: str, params: dict | None) -> str:
-    """Replace ``:name`` placeholders with literals."""
-    for name, value in sorted((params or {}).items(), key=lambda kv: -len(kv[0])):
-        query = query.replace(f":{name}", sql_literal(value))
-    return query
+    """Replace ``:name`` placeholders with literals, in one pass, so that values are never searched."""
+    params = params or {}
+    return re.sub(r":(\w+)", lambda m: sql_literal(params[m[1]]) if m[1] in params else m[0], query)
 
 
 def read_query_partitioned(spark: SparkSession, url: str, query: str, partition_column: str,
