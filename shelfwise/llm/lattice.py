@@ -68,6 +68,7 @@ class Lattices:
     start: np.ndarray
     end: np.ndarray
     piece: np.ndarray
+    unit: np.ndarray  # of each edge
 
 
 def _find(vocabulary: Vocabulary, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,15 +111,16 @@ def build(vocabulary: Vocabulary, offsets: np.ndarray, data: np.ndarray) -> Latt
     lengths.append(np.ones(len(spelled), int))
     pieces.append(vocabulary.bytes_[data[spelled]])
     start, length, piece = np.concatenate(starts), np.concatenate(lengths), np.concatenate(pieces)
-    start = start + unit[start] if len(start) else start
-    return Lattices(offsets + np.arange(len(offsets)), start, start + length, piece)
+    unit = unit[start]
+    start = start + unit
+    return Lattices(offsets + np.arange(len(offsets)), start, start + length, piece, unit)
 
 
 def _sums(lattices: Lattices, weights: np.ndarray, source: np.ndarray, target: np.ndarray, depth: np.ndarray, begin: np.ndarray) -> np.ndarray:
     """Log-sum over all paths to each node, nodes at the same depth at once."""
     total = np.full(int(lattices.first[-1]), -np.inf)
     total[begin] = 0.0
-    order = np.lexsort((target, depth))
+    order = np.argsort(depth * len(total) + target)
     source, target, weights, depth = source[order], target[order], weights[order], depth[order]
     cuts = np.flatnonzero(np.diff(depth, prepend=-1, append=-1)) if len(depth) else []
     for a, b in zip(cuts, cuts[1:]):
@@ -133,11 +135,9 @@ def _sums(lattices: Lattices, weights: np.ndarray, source: np.ndarray, target: n
 
 def forward(lattices: Lattices, scores: np.ndarray) -> np.ndarray:
     """Log-probability of all ways from a unit's begin to each node."""
-    unit = np.searchsorted(lattices.first, lattices.end, "right") - 1
-    return _sums(lattices, scores[lattices.piece], lattices.start, lattices.end, lattices.end - lattices.first[unit], lattices.first[:-1])
+    return _sums(lattices, scores[lattices.piece], lattices.start, lattices.end, lattices.end - lattices.first[lattices.unit], lattices.first[:-1])
 
 
 def backward(lattices: Lattices, scores: np.ndarray) -> np.ndarray:
     """Log-probability of all ways from each node to the unit's end."""
-    unit = np.searchsorted(lattices.first, lattices.start, "right") - 1
-    return _sums(lattices, scores[lattices.piece], lattices.end, lattices.start, lattices.first[unit + 1] - lattices.start, lattices.first[1:] - 1)
+    return _sums(lattices, scores[lattices.piece], lattices.end, lattices.start, lattices.first[lattices.unit + 1] - lattices.start, lattices.first[1:] - 1)

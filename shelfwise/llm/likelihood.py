@@ -35,6 +35,7 @@ ROUNDS = 2
 #: Added to each piece's expected count.
 SMOOTHING = 0.1
 SPELLED = 0.05
+BATCH_ROWS = 4000
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 
@@ -75,13 +76,12 @@ def fit_scores(training: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray,
     scores, tokens = np.append(vocabulary.scores, 0.0), 0
     for _ in range(ROUNDS):
         def expected(batches: Iterator[pa.RecordBatch], scores: np.ndarray = scores) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in (x.slice(at, BATCH_ROWS) for x in batches for at in range(0, x.num_rows, BATCH_ROWS)):
                 _, _, _, counts, offsets, data = _distinct(batch["text"])
                 lattices = build(vocabulary, offsets, data)
                 before, after = forward(lattices, scores), backward(lattices, scores)
-                unit = np.searchsorted(lattices.first, lattices.start, "right") - 1
-                share = np.exp(before[lattices.start] + scores[lattices.piece] + after[lattices.end] - after[lattices.first[unit]])
-                sums = np.append(np.bincount(lattices.piece, share * counts[unit], n), batch.num_rows)
+                share = np.exp(before[lattices.start] + scores[lattices.piece] + after[lattices.end] - after[lattices.first[lattices.unit]])
+                sums = np.append(np.bincount(lattices.piece, share * counts[lattices.unit], n), batch.num_rows)
                 sums = np.append(sums, counts.sum() + batch.num_rows)
                 some = np.flatnonzero(sums)
                 yield pa.RecordBatch.from_pydict({"piece": pa.array(some), "count": pa.array(sums[some])})
