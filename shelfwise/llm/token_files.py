@@ -37,7 +37,8 @@ class Encoder:
     """Byte-level BPE with its results for space-separated pieces kept.
 
     The tokenizer never joins text across a lone space, so a text's ids are those
-    of its pieces, and each distinct piece is encoded once.
+    of its pieces, and each distinct piece is encoded once. New pieces are encoded
+    as one text; the bytes that each id stands for tell where a piece ends.
     """
 
     def __init__(self, definition: str) -> None:
@@ -46,20 +47,45 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.bytes_of[list(vocabulary.values())] = [len(x) for x in vocabulary]  # one character stands for one byte
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids: list[np.ndarray] = []
+        self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Keep the ids of ``pieces``, each with a space before it."""
+        ids = self._ids(["".join(" " + x for x in pieces)])[0]
+        ends, piece_ends = np.cumsum(self.bytes_of[ids]), np.cumsum([len(x.encode()) + 1 for x in pieces])
+        last = np.searchsorted(ends, piece_ends)
+        if not np.array_equal(ends[np.minimum(last, len(ends) - 1)], piece_ends):
+            raise ValueError("the tokenizer joins text across spaces")
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+        self.first = np.concatenate([self.first, len(self.ids) + last + 1])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         if len(self.known) > KEPT_PIECES:
-            self.known, self.ids = {}, []
-        split = []
+            self.forget()
+        openings, pieces, cuts = [], [], [0]
         for text in texts:
-            pieces = [text] if _JOINED.search(text) else text.split(" ")
-            split.append([pieces[0], *(" " + x for x in pieces[1:])])
-        new = list({piece for pieces in split for piece in pieces if piece not in self.known})
-        self.known.update(zip(new, range(len(self.ids), len(self.ids) + len(new))))
-        self.ids += [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        return [np.concatenate([self.ids[self.known[piece]] for piece in pieces]) for pieces in split]
+            opening, *rest = [text] if _JOINED.search(text) else text.split(" ")
+            openings.append(opening)
+            pieces += rest
+            cuts.append(len(pieces))
+        if new := [x for x in set(pieces) if x not in self.known]:
+            self._learn(new)
+        at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        sizes = self.first[at + 1] - self.first[at]
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.arange(before[-1]) + np.repeat(self.first[at] - before[:-1], sizes)]
+        return [np.concatenate([x, ids[a:b]]) for x, a, b in zip(self._ids(openings), before[cuts[:-1]], before[cuts[1:]])]
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = END_ID) -> None:
