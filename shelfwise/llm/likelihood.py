@@ -28,14 +28,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import tallies
 from shelfwise.llm.lattice import Vocabulary, backward, build, forward, load_vocabulary
-from shelfwise.llm.words import blocks
+from shelfwise.llm.words import blocks, text_bytes
 from shelfwise.session import checkpoint_dir
 
 ROUNDS = 2
 #: Added to each piece's expected count.
 SMOOTHING = 0.1
 SPELLED = 0.05
-BATCH_ROWS = 4000
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 
@@ -70,23 +69,38 @@ def _distinct(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray
     return every, np.concatenate(sizes), keys, np.bincount(np.searchsorted(keys, every), minlength=len(keys)), offsets, spelled
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Units of each batch and how often they occur; the empty unit counts its texts."""
+    for batch in batches:
+        _, _, _, counts, offsets, data = _distinct(batch["text"])
+        offsets = np.append(offsets, offsets[-1]).astype(np.int64)
+        units = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+        yield pa.RecordBatch.from_pydict({"unit": units.cast(pa.string()), "count": pa.array(np.append(counts, batch.num_rows).astype(np.int64))})
+
+
 def fit_scores(training: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
-    """(log-probability of each piece and, last, of a document's end, number of words and ends) in ``training``."""
+    """(log-probability of each piece and, last, of a document's end, number of words and ends) in ``training``.
+
+    Each distinct word of the training documents is counted once and has one lattice a round, however often it occurs.
+    """
     n = len(vocabulary.pieces)
     scores, tokens = np.append(vocabulary.scores, 0.0), 0
+    units = training.select("text").mapInArrow(_counted, "unit string, count long").groupBy("unit").agg(F.sum("count").alias("count")).checkpoint()
     for _ in range(ROUNDS):
         def expected(batches: Iterator[pa.RecordBatch], scores: np.ndarray = scores) -> Iterator[pa.RecordBatch]:
-            for batch in (x.slice(at, BATCH_ROWS) for x in batches for at in range(0, x.num_rows, BATCH_ROWS)):
-                _, _, _, counts, offsets, data = _distinct(batch["text"])
+            sums = np.zeros(n + 2)
+            for batch in batches:
+                offsets, data = text_bytes(batch["unit"])
+                counts = batch["count"].to_numpy()
                 lattices = build(vocabulary, offsets, data)
                 before, after = forward(lattices, scores), backward(lattices, scores)
                 share = np.exp(before[lattices.start] + scores[lattices.piece] + after[lattices.end] - after[lattices.first[lattices.unit]])
-                sums = np.append(np.bincount(lattices.piece, share * counts[lattices.unit], n), batch.num_rows)
-                sums = np.append(sums, counts.sum() + batch.num_rows)
-                some = np.flatnonzero(sums)
-                yield pa.RecordBatch.from_pydict({"piece": pa.array(some), "count": pa.array(sums[some])})
+                sums[:n] += np.bincount(lattices.piece, share * counts[lattices.unit], n)
+                sums[n:] += counts[np.diff(offsets) == 0].sum(), counts.sum()
+            some = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_pydict({"piece": pa.array(some), "count": pa.array(sums[some])})
 
-        rows = training.select("text").mapInArrow(expected, "piece long, count double").groupBy("piece").agg(F.sum("count").alias("count")).toArrow()
+        rows = units.mapInArrow(expected, "piece long, count double").groupBy("piece").agg(F.sum("count").alias("count")).toArrow()
         counts = np.full(n + 2, SMOOTHING)
         counts[rows["piece"].to_numpy()] += rows["count"].to_numpy()
         scores, tokens = np.log(counts[:-1] / counts[:-1].sum()), int(counts[-1])
