@@ -41,7 +41,11 @@ ORACLE_FILES: dict[str, list[str]] = {
     "extract_pos_sales_incremental": ["pos_incremental_extract.sql"],
     "extract_inventory_snapshot": ["inventory_day_extract.sql"],
     "customer_change_feed": ["customer_net_changes.sql"],
-    "pos_extract_catch_up": ["nightly_pos_staging.sql"],
+    "pos_extract_catch_up": ["nightly_marks_cte.sql", "nightly_pos_staging.sql"],
+    "late_sales_extract_gap": ["nightly_marks_cte.sql", "unstaged_sales.sql"],
+    "supplier_price_alerts": ["supplier_price_rises.sql"],
+    "inventory_turnover_weekly": ["sales_facts_cte.sql", "product_dimension_cte.sql", "inventory_facts_cte.sql",
+                                  "weekly_stock_turns.sql"],
     "scd1_product_dimension": ["sales_facts_cte.sql", "product_dimension_cte.sql", "product_dimension.sql"],
     "load_fact_inventory": ["sales_facts_cte.sql", "product_dimension_cte.sql", "inventory_facts_cte.sql",
                             "inventory_facts.sql"],
@@ -51,7 +55,7 @@ ORACLE_FILES: dict[str, list[str]] = {
                          "low_stock_latest.sql"],
     "mark_invalid_customers": ["customer_rule_failures_cte.sql", "customer_rule_marks.sql"],
     "dq_issue_log": ["customer_rule_failures_cte.sql", "customer_issue_log.sql"],
-    "nightly_pos_extract_replay": ["nightly_pos_staging.sql"],
+    "nightly_pos_extract_replay": ["nightly_marks_cte.sql", "nightly_pos_staging.sql"],
 }
 
 # Jobs whose row order is part of the result.

@@ -24,6 +24,12 @@ QUARTER_EXTRACT = dt.datetime(2024, 4, 1, 2)
 PRODUCT_LOADS = (dt.datetime(2024, 1, 1), dt.datetime(2024, 4, 1))
 COST_AS_OF = dt.date(2024, 3, 31)
 
+# Price alerts compare supplier costs in force at the start and the end of the quarter.
+ALERT_FROM, ALERT_TO, ALERT_PERCENT = dt.date(2024, 1, 1), dt.date(2024, 3, 31), 10
+
+# Nights on which the warehouse load runs one after another, with a gap before the last.
+LOAD_NIGHTS = (*CRM_NIGHTS, dt.datetime(2024, 4, 16, 2))
+
 # The date dimension covers three calendar years around the sales span.
 DATE_DIM_START = dt.date(2023, 1, 1)
 DATE_DIM_END = dt.date(2025, 12, 31)

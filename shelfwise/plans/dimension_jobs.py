@@ -17,7 +17,7 @@ from shelfwise.operators.history import validate_scd2
 from shelfwise.plans import calendar as cal
 from shelfwise.plans.customers import changed_since, deduplicate, extract_of, incoming_customers
 from shelfwise.plans.dimensions import (DimensionLoader, classify_customers, effective_supplier_cost,
-                                        supplier_candidates, tier_transitions, version_as_of)
+                                        supplier_candidates, supplier_price_rises, tier_transitions, version_as_of)
 from shelfwise.session import new_run_dir
 from shelfwise.sinks.warehouse import Warehouse
 from shelfwise.sources.tables import Sources
@@ -48,6 +48,11 @@ def effective_supplier_cost_report(spark: SparkSession, tables_dir: str) -> Data
     return effective_supplier_cost(Sources(spark, tables_dir).supplier_prices, cal.COST_AS_OF)
 
 
+def supplier_price_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose supplier cost rose sharply over the quarter."""
+    return supplier_price_rises(Sources(spark, tables_dir).supplier_prices, cal.ALERT_FROM, cal.ALERT_TO, cal.ALERT_PERCENT)
+
+
 def product_margin_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List price against current supplier cost per product, with margin and a below-cost flag."""
     dim = scd1_product_dimension(spark, tables_dir)

@@ -96,6 +96,18 @@ def effective_supplier_cost(prices: DataFrame, as_of: dt.date = cal.COST_AS_OF)
     return best.select("product_id", "supplier_id", "unit_cost", "effective_date")
 
 
+def supplier_price_rises(prices: DataFrame, start: dt.date, end: dt.date, percent: int) -> DataFrame:
+    """Products whose supplier cost in force rose by more than ``percent`` from ``start`` to ``end``, judged without rounding."""
+    old, new = (effective_supplier_cost(prices, at).select("product_id", F.col("supplier_id").alias(f"{name}_supplier_id"),
+                                                           F.col("unit_cost").alias(f"{name}_cost"))
+                for name, at in (("old", start), ("new", end)))
+    rise = F.col("new_cost") - F.col("old_cost")
+    size = F.abs("old_cost")
+    return (old.join(new, "product_id").where((rise > 0) & (rise * 100 > size * percent))
+            .select("product_id", "old_supplier_id", "new_supplier_id", "old_cost", "new_cost", rise.cast("decimal(18,2)").alias("rise"),
+                    F.when(size > 0, (rise * 100).cast("double") / size.cast("double")).alias("rise_pct")))
+
+
 def product_load_rows(catalog: DataFrame, costs: DataFrame, since: dt.datetime | None,
                       until: dt.datetime | None) -> DataFrame:
     """The catalogue rows of one load window, latest per product, with the effective cost."""
@@ -182,11 +194,15 @@ class DimensionLoader:
         table = table or ("dim_customer_classified" if classified else "dim_customer")
         step = customer_classified_night if classified else customer_scd2_night
         for night in nights:
-            current = self.wh.read(table, latest_only=True, before=batch_id(night))
-            dim = step(current, incoming_customers(crm, night), night, self.wh.noted_max(table, before=batch_id(night)))
-            self.wh.write(dim, table, batch_id(night), max_of="customer_key")
+            self.customer_night(incoming_customers(crm, night), night, step, table)
         return self.wh.read(table, latest_only=True)
 
+    def customer_night(self, incoming: DataFrame, night: dt.datetime, step=customer_scd2_night, table: str = "dim_customer") -> None:
+        """Apply one night's customers, one row per customer id, to the snapshot before that night."""
+        current = self.wh.read(table, latest_only=True, before=batch_id(night))
+        dim = step(current, incoming, night, self.wh.noted_max(table, before=batch_id(night)))
+        self.wh.write(dim, table, batch_id(night), max_of="customer_key")
+
 
 def load_all(loader: "DimensionLoader", holidays: DataFrame, stores: DataFrame, catalog: DataFrame,
              prices: DataFrame, crm: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions import money
 from shelfwise.functions.dates import literal, ts
 from shelfwise.operators.watermarks import advance_watermarks, batch_maximum, seed_state
 from shelfwise.plans import calendar as cal
@@ -132,9 +133,9 @@ def nightly_pos_extract_replay(spark: SparkSession, tables_dir: str) -> DataFram
     return resumed.staged().select(*POS_SALES_COLUMNS, "extract_date")
 
 
-def catch_up_pos_extract(sales: DataFrame, nights: list[dt.datetime],
-                         floor: dt.datetime = cal.WATERMARK_FLOOR) -> DataFrame:
-    """What the nightly extract stages over ``nights``, computed in one set-based job.
+def landed_by_night(sales: DataFrame, nights: list[dt.datetime],
+                    floor: dt.datetime = cal.WATERMARK_FLOOR) -> tuple[DataFrame, DataFrame]:
+    """(landed sales with their ``night`` and the watermark before it, the watermark before each night).
 
     The watermark after night n is the greatest sale time among rows landed by
     n (or the floor), because each night moves it to the greatest staged time
@@ -160,11 +161,46 @@ def catch_up_pos_extract(sales: DataFrame, nights: list[dt.datetime],
     marks = (night_rows.join(per_night, "night", "left")
              .select("night", F.coalesce(F.max("mx").over(w), ts(floor)).alias("mark_before")))
     marks = marks.withColumn("mark_before", F.greatest("mark_before", ts(floor)))
-    return (landed.join(F.broadcast(marks), "night")
-            .where(F.col("transaction_date") > F.col("mark_before"))
+    return landed.join(F.broadcast(marks), "night"), marks
+
+
+def catch_up_pos_extract(sales: DataFrame, nights: list[dt.datetime],
+                         floor: dt.datetime = cal.WATERMARK_FLOOR) -> DataFrame:
+    """What the nightly extract stages over ``nights``, computed in one set-based job."""
+    landed, _ = landed_by_night(sales, nights, floor)
+    return (landed.where(F.col("transaction_date") > F.col("mark_before"))
             .select(*POS_SALES_COLUMNS, F.col("night").alias("extract_date")))
 
 
+def unstaged_sales(sales: DataFrame, nights: list[dt.datetime], floor: dt.datetime = cal.WATERMARK_FLOOR) -> DataFrame:
+    """Per night, what had landed and the nightly extract left out, as it never looks back past its watermark.
+
+    A transaction that no night stages is lost on the night its first row landed.
+    An unstaged row of a transaction of which another row is staged is a lost
+    correction. Repeats of a row count once.
+    """
+    landed, marks = landed_by_night(sales, nights, floor)
+    staged = F.col("transaction_date") > F.col("mark_before")
+    by_night = (landed.dropDuplicates(["transaction_id", "recorded_at"]).groupBy("transaction_id", "night")
+                .agg(F.bool_or(staged).alias("staged"), F.count_if(~staged).alias("unstaged"),
+                     F.min_by("total_amount", "recorded_at").alias("first_amount")))
+    own = Window.partitionBy("transaction_id")
+    lost = ~F.col("ever_staged") & (F.col("night") == F.col("first_night"))
+    counts = (by_night.select("*", F.max("staged").over(own).alias("ever_staged"), F.min("night").over(own).alias("first_night"))
+              .groupBy("night").agg(F.count_if(lost).alias("lost_sales"), F.sum(F.when(lost, F.col("first_amount"))).alias("lost_amount"),
+                                    F.sum(F.when(F.col("ever_staged"), F.col("unstaged"))).alias("lost_corrections")))
+    return marks.join(counts, "night", "left").select(
+        F.col("night").alias("extract_date"), F.col("mark_before").alias("watermark"),
+        F.coalesce("lost_sales", F.lit(0)).cast("bigint").alias("lost_sales"),
+        money.to_money(F.coalesce("lost_amount", F.lit(0))).alias("lost_amount"),
+        F.coalesce("lost_corrections", F.lit(0)).cast("bigint").alias("lost_corrections"))
+
+
+def late_sales_extract_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales that the quarter's nightly extracts left unstaged, per night."""
+    return unstaged_sales(Sources(spark, tables_dir).pos_sales, cal.nights(cal.REPLAY_FIRST_NIGHT, cal.REPLAY_LAST_NIGHT))
+
+
 # -- inventory -----------------------------------------------------------------------
 def convert_inventory(rows: DataFrame) -> DataFrame:
     """Counts converted to int; ``failed_columns`` lists counts that are set but do not fit an int."""

@@ -33,14 +33,14 @@ INVENTORY_FACT_COLUMNS = ["date_key", "store_key", "product_key", "store_id", "p
 MAX_DAYS = 2**31 - 1
 
 
-def trailing_units(facts: DataFrame, snapshot_dates: DataFrame, days: int = SUPPLY_WINDOW_DAYS) -> DataFrame:
-    """Units sold per (snapshot_date, store_key, product_key) in the ``days`` days ending on the snapshot."""
+def trailing_sales(facts: DataFrame, snapshot_dates: DataFrame, days: int, sums: dict[str, str]) -> DataFrame:
+    """Sums of fact columns (name: column) per snapshot, store and product over the ``days`` days ending on the snapshot."""
     covers = snapshot_dates.select("snapshot_date", F.explode(F.sequence(
         F.date_sub("snapshot_date", days - 1), F.col("snapshot_date"))).alias("sale_day"))
     daily = (facts.groupBy("store_key", "product_key", F.to_date("transaction_date").alias("sale_day"))
-             .agg(F.sum("quantity").alias("units")))
+             .agg(*[F.sum(column).alias(name) for name, column in sums.items()]))
     return (daily.join(F.broadcast(covers), "sale_day")
-            .groupBy("snapshot_date", "store_key", "product_key").agg(F.sum("units").alias("units")))
+            .groupBy("snapshot_date", "store_key", "product_key").agg(*[F.sum(name).alias(name) for name in sums]))
 
 
 def build_inventory_facts(snapshots: DataFrame, dims: Dimensions, facts: DataFrame, load_date: dt.datetime,
@@ -61,7 +61,7 @@ def build_inventory_facts(snapshots: DataFrame, dims: Dimensions, facts: DataFra
     unmatched = keyed.where(F.col("reason").isNotNull()).select(*INVENTORY_COLUMNS, "reason")
     matched = keyed.where(F.col("reason").isNull())
     dates = matched.select("snapshot_date").distinct()
-    units = trailing_units(facts, dates, days)
+    units = trailing_sales(facts, dates, days, {"units": "quantity"})
     out = (matched.join(units, ["snapshot_date", "store_key", "product_key"], "left").select(
         "date_key", "store_key", "product_key", "store_id", "product_id", "snapshot_date", "quantity_on_hand",
         "quantity_on_order", "reorder_point",
@@ -77,8 +77,7 @@ def load_inventory(run: SalesRun, load_date: dt.datetime = cal.QUARTER_LOAD) ->
     facts, rejects = build_inventory_facts(run.src.inventory_snapshots, run.dims, run.facts(), load_date)
     batch = batch_id(load_date)
     run.wh.write(rejects, "inventory_fact_rejects", batch)
-    n = int(run.spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (facts.repartitionByRange(n, "snapshot_date", "store_key", "product_key")
+    laid_out = (facts.repartitionByRange("snapshot_date", "store_key", "product_key")
                 .sortWithinPartitions("snapshot_date", "store_key", "product_key"))
     run.wh.write(laid_out, "fact_inventory", batch, partition_by=["snapshot_date"])
     return current_inventory(run.wh)
@@ -97,9 +96,8 @@ def load_fact_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_inventory(_run(spark, tables_dir, "fact-inventory"))
 
 
-def inventory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stock_totals(inv: DataFrame) -> DataFrame:
     """Stock totals per snapshot date and store; never summed across dates."""
-    inv = load_inventory(_run(spark, tables_dir, "inventory-summary"))
     low = F.col("reorder_point").isNotNull() & (F.col("quantity_on_hand") <= F.col("reorder_point"))
     return (inv.groupBy("snapshot_date", "store_id")
             .agg(F.count(F.lit(1)).alias("items"), F.sum("quantity_on_hand").cast("bigint").alias("on_hand"),
@@ -108,6 +106,30 @@ def inventory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_if(low).alias("low_stock_items")))
 
 
+def inventory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock_totals(load_inventory(_run(spark, tables_dir, "inventory-summary")))
+
+
+def turnover(inv: DataFrame, facts: DataFrame, products: DataFrame, days: int = 7) -> DataFrame:
+    """Stock turns and weeks of cover per snapshot date, store and category, from the sales of the ``days`` days up to it."""
+    sold = trailing_sales(facts, inv.select("snapshot_date").distinct(), days, {"units": "quantity", "sold_cost": "cost"})
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    sums = (inv.join(products.select("product_key", "category"), "product_key")
+            .join(sold, ["snapshot_date", "store_key", "product_key"], "left")
+            .groupBy("snapshot_date", "store_id", "category")
+            .agg(total("quantity_on_hand").alias("on_hand"), money.money_sum(F.col("inventory_value")).alias("stock_value"),
+                 total("units").alias("units_sold"), money.money_sum(F.col("sold_cost")).alias("cost_of_sales")))
+    ratio = lambda a, b: F.col(a).cast("double") / F.col(b).cast("double")
+    return sums.select("*", F.when(F.col("stock_value") > 0, ratio("cost_of_sales", "stock_value")).alias("stock_turns"),
+                       F.when(F.col("units_sold") != 0, ratio("on_hand", "units_sold")).alias("weeks_of_cover"))
+
+
+def inventory_turnover_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast the stock of each store and category sells, week by week."""
+    run = _run(spark, tables_dir, "inventory-turnover")
+    return turnover(load_inventory(run), run.facts(), run.dims.product)
+
+
 def low_stock_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store products at or below their reorder point on the latest snapshot."""
     inv = load_inventory(_run(spark, tables_dir, "low-stock"))

@@ -70,14 +70,12 @@ def sales_summary_day_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.wh.read_replacing("sales_summary_day_store", "sale_date").select(summary.columns)
 
 
-def sales_summary_month_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+def month_category_summary(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly sales per product category with margin over the facts that have a cost."""
-    run = sales_run(spark, tables_dir, "summary-month-category")
-    products = run.dims.product.select("product_key", "category")
     costed = F.col("cost").isNotNull()
     rev_costed = F.sum(F.when(costed, F.col("revenue")))
     gp_costed = F.sum(F.when(costed, F.col("gross_profit")))
-    return (run.facts().join(products, "product_key")
+    return (facts.join(products.select("product_key", "category"), "product_key")
             .groupBy(month_label(F.col("transaction_date")).alias("month"), "category")
             .agg(F.count(F.lit(1)).alias("transactions"), F.sum("quantity").cast("bigint").alias("units"),
                  money.money_sum(F.col("revenue")).alias("revenue"),
@@ -87,19 +85,30 @@ def sales_summary_month_category(spark: SparkSession, tables_dir: str) -> DataFr
                  .otherwise(F.lit(100.0) * gp_costed.cast("double") / rev_costed.cast("double")).alias("margin_pct")))
 
 
-def sales_summary_year_region_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Yearly net revenue by store region with year subtotals and a grand total."""
-    run = sales_run(spark, tables_dir, "summary-year-region")
-    rolled = (run.facts().join(_stores(run), "store_key")
-              .withColumn("year", F.year("transaction_date"))
-              .rollup("year", "region")
-              .agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("transactions"),
+def sales_summary_month_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = sales_run(spark, tables_dir, "summary-month-category")
+    return month_category_summary(run.facts(), run.dims.product)
+
+
+def year_region_rollup(sales: DataFrame) -> DataFrame:
+    """Yearly transactions and net revenue by store region, with year subtotals and a grand total.
+
+    ``sales`` holds year, region, transactions and net_revenue, of single facts or of sums.
+    """
+    rolled = (sales.rollup("year", "region")
+              .agg(F.grouping_id().alias("gid"), F.coalesce(F.sum("transactions"), F.lit(0)).cast("bigint").alias("transactions"),
                    money.money_sum(F.col("net_revenue")).alias("net_revenue")))
     level = F.when(F.col("gid") == 0, "region").when(F.col("gid") == 1, "year").otherwise("all")
     return rolled.select(level.alias("level"), F.col("year").cast("int").alias("year"), "region",
                          "transactions", "net_revenue")
 
 
+def sales_summary_year_region_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = sales_run(spark, tables_dir, "summary-year-region")
+    sales = run.facts().join(_stores(run), "store_key")
+    return year_region_rollup(sales.select(F.year("transaction_date").alias("year"), "region", F.lit(1).alias("transactions"), "net_revenue"))
+
+
 def top_products_per_store(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The best-selling products of each store by net revenue (ties by product id)."""
     run = sales_run(spark, tables_dir, "top-products")

@@ -128,7 +128,7 @@ class Warehouse:
         last = batches[-1]
         batches = [b for b in batches if b["row_count"] != 0]
         if not batches:
-            empty = self.spark.createDataFrame([], StructType.fromJson(json.loads(last["row_schema"])))
+            empty = self._empty(last)
             return empty.withColumn("batch", F.lit(last["batch_id"])) if keep_batch else empty
         base = f"{self.root}/{table}"
         df = self.spark.read.option("basePath", base).parquet(*[b["path"] for b in batches])
@@ -150,8 +150,13 @@ class Warehouse:
         found = [b for b in self.batches(table) if b["batch_id"] == batch]
         if not found:
             return None
+        if found[0]["row_count"] == 0:
+            return self._empty(found[0])
         return self.spark.read.option("basePath", f"{self.root}/{table}").parquet(found[0]["path"]).drop("batch", "attempt")
 
+    def _empty(self, commit: dict) -> DataFrame:
+        return self.spark.createDataFrame([], StructType.fromJson(json.loads(commit["row_schema"])))
+
     def noted_max(self, table: str, before: str | None = None) -> int | None:
         """The greatest key recorded by the latest snapshot write before ``before``, when recorded."""
         info = self.latest_batch_info(table, before)

@@ -16,6 +16,11 @@ JOBS = {
     "load_fact_inventory": inventory.load_fact_inventory,
     "build_date_dimension": dimension_jobs.build_date_dimension,
     "effective_supplier_cost": dimension_jobs.effective_supplier_cost_report,
+    "supplier_price_alerts": dimension_jobs.supplier_price_alerts,
+    "late_sales_extract_gap": extracts.late_sales_extract_gap,
+    "pos_extract_catch_up": extracts.pos_extract_catch_up,
+    "inventory_turnover_weekly": inventory.inventory_turnover_weekly,
+    "sales_summary_month_category": sales_reports.sales_summary_month_category,
     "supplier_cost_changes": dimension_jobs.supplier_cost_changes,
     "customer_change_feed": dimension_jobs.customer_change_feed,
     "changed_customers_since": dimension_jobs.changed_customers_since_report,
