@@ -176,6 +176,19 @@ def test_benchmark_items_are_found_with_values_changed_consistently(spark):
     assert sorted(r["doc_id"] for r in contaminated_documents(docs, items).collect()) == [1, 6]
 
 
+def leaks(spark, texts, items):
+    """{(text, item)} by their places in the lists."""
+    docs, items = (spark.createDataFrame(list(enumerate(x)), f"{key} long, text string") for key, x in (("doc_id", texts), ("item_id", items)))
+    return {(r["doc_id"], r["item_id"]) for r in contaminated_documents(docs, items).collect()}
+
+
+def test_benchmark_items_are_found_whatever_opens_a_sentence_or_line(spark):
+    tom = "Tom has 3 apples. Tom buys 4 more. How many apples has Tom?"
+    hund = "Der Hund jagt die Katze durch den Garten, bis die Sonne hinter dem Haus verschwindet und 5 km Wald im Dunkel liegen."
+    broken = hund.replace(" Katze", "\nKatze").replace(" Garten", " \n Garten").replace(" km", "\n km").replace(" Haus", "\tHaus")
+    assert leaks(spark, [tom.replace("Tom", "Anna"), broken, "Tom likes apples."], [tom, hund]) == {(0, 0), (1, 1)}
+
+
 def test_license_notices_survive_small_changes(spark):
     docs = spark.createDataFrame([(1, "x Released under the MIT License. Released under the MIT License."), (2, "licensed under the new Apache License, version 2.0"), (3, None), (4, "a licence to fish")], "doc_id long, text string")
     assert sorted((r["doc_id"], r["license"]) for r in license_notices(docs).collect()) == [(1, "MIT"), (1, "MIT"), (2, "Apache-2.0")]
