@@ -189,6 +189,18 @@ def test_benchmark_items_are_found_whatever_opens_a_sentence_or_line(spark):
     assert leaks(spark, [tom.replace("Tom", "Anna"), broken, "Tom likes apples."], [tom, hund]) == {(0, 0), (1, 1)}
 
 
+def test_benchmark_items_of_numbers_and_names_are_found_as_exact_copies(spark):
+    sums, names = "What is 12 * 7 + 3?", "Convert 5 km to miles"
+    mixed = "The river runs past Anna, Berta and Clara, then it turns towards the old mill and the sea."
+    texts = [f"Quiz. {sums} Think!", "What is 9 * 8 + 1?", "12 7 3 12 7 3 12 7 3", f"Now {names}.", f"x {mixed.lower()} y"]
+    assert leaks(spark, texts, [sums, names, mixed]) == {(0, 0), (3, 1), (4, 2)}
+
+
+def test_benchmark_items_with_few_plain_windows_are_found_with_values_changed(spark):
+    item = "Add these numbers and write down the sum of all: 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18 19 20"
+    assert leaks(spark, [item.replace(" 1", " 3").replace(" 2", " 4")], [item]) == {(0, 0)}
+
+
 def test_license_notices_survive_small_changes(spark):
     docs = spark.createDataFrame([(1, "x Released under the MIT License. Released under the MIT License."), (2, "licensed under the new Apache License, version 2.0"), (3, None), (4, "a licence to fish")], "doc_id long, text string")
     assert sorted((r["doc_id"], r["license"]) for r in license_notices(docs).collect()) == [(1, "MIT"), (1, "MIT"), (2, "Apache-2.0")]
