@@ -201,6 +201,15 @@ def test_benchmark_items_with_few_plain_windows_are_found_with_values_changed(sp
     assert leaks(spark, [item.replace(" 1", " 3").replace(" 2", " 4")], [item]) == {(0, 0)}
 
 
+def test_benchmark_item_is_found_beside_a_similar_text_with_mixed_values(spark):
+    item = "Tom has 12 apples and gives Mary 5 pears. How many apples does Tom have when Mary returns 3 apples? She also keeps all of the plums that her old neighbour brought over in the morning."
+    mixed = item.replace("does Tom", "does Kim")
+    between = "and then some other words follow that have nothing to do with it at all " * 3
+    longer = item.replace("returns 3", "returns as many as 3")
+    texts = [f"{item} {mixed}", f"{mixed} {between} {item}", mixed, f"{longer} {between} {mixed}"]
+    assert leaks(spark, texts, [item]) == {(0, 0), (1, 0), (3, 0)}
+
+
 def test_license_notices_survive_small_changes(spark):
     docs = spark.createDataFrame([(1, "x Released under the MIT License. Released under the MIT License."), (2, "licensed under the new Apache License, version 2.0"), (3, None), (4, "a licence to fish")], "doc_id long, text string")
     assert sorted((r["doc_id"], r["license"]) for r in license_notices(docs).collect()) == [(1, "MIT"), (1, "MIT"), (2, "Apache-2.0")]
