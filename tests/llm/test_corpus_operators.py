@@ -38,6 +38,7 @@ def made_up_rows() -> list[tuple]:
             near[pick.randrange(300)] = f"new{k}"
         texts.append(" ".join(near))
     texts += [f"{text(40)}\n{passage} {text(30)}" for _ in range(5)]
+    texts.append("w1 <|endoftext|> w2<|endoftext|>w3 <|endoftext|>\nw4")  # made up for the test: text that spells the tokenizer's special string
     return [(i, x, "x", 1) for i, x in enumerate(texts)] + [(900, texts[3], None, None), (900, texts[3], None, None)]
 
 
