@@ -7,8 +7,8 @@ share of the template's words that found a partner is the coverage, so notices
 with words changed, added or left out are still found.
 
 Null and empty texts have no notices. Each copy of a notice is reported; where
-several templates match the same words, the one with the highest coverage is, and
-of equal ones the longest. Extra columns are ignored, and an empty table gives an
+several templates, or one from several words on, match the same words, the match with
+the highest coverage is, and of equal ones that of the longest template. Extra columns are ignored, and an empty table gives an
 empty result.
 """
 
@@ -93,16 +93,18 @@ def find_notices(text: str, templates: list[tuple[str, list[str]]]) -> list[tupl
             continue
         reach = len(template) + len(template) // 4 + 1
         near = [i for i, word in enumerate(words) if word in wanted]
-        after = 0
         for k in range(len(near) - need + 1):
-            if near[k] >= after and near[k + need - 1] - near[k] < reach:
+            if near[k + need - 1] - near[k] < reach:
                 pairs = align(words[near[k] : near[k] + reach], template, near[k])
                 if len(pairs) >= need:
-                    after = pairs[-1][0] + 1
-                    found.append((len(pairs) / len(template), len(template), pairs[0][0], after, name))
+                    a, b = pairs[0][0], pairs[-1][0] + 1
+                    found.append((len(pairs) / len(template), len(template), a - b, -a, name))
     out: list[tuple[str, int, int, float]] = []
-    for coverage, _, a, b, name in sorted(found, reverse=True):
-        if all(b <= x or y <= a for _, x, y, _ in out):
+    taken = bytearray(len(words))
+    for coverage, _, less, a, name in sorted(found, reverse=True):
+        a, b = -a, -a - less
+        if not any(taken[a:b]):
+            taken[a:b] = b"\1" * (b - a)
             out.append((name, a, b, coverage))
     return sorted(out, key=lambda x: x[1])
 

@@ -216,6 +216,12 @@ def test_license_notices_survive_small_changes(spark):
     assert sorted((r["doc_id"], r["license"]) for r in license_notices(docs).collect()) == [(1, "MIT"), (1, "MIT"), (2, "Apache-2.0")]
 
 
+def test_license_notices_are_matched_from_their_own_first_word(spark):
+    texts = ["Photo by Jane Doe. Licensed under CC BY 4.0", "See the whole text. Released under the MIT License"]
+    found = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == [(0, "CC-BY-4.0", 4, 9, 1.0), (1, "MIT", 4, 9, 1.0)]
+
+
 def test_empty_tables_give_empty_results(spark, vocabulary):
     none = spark.createDataFrame([], "doc_id long, text string")
     for found in (remove_repeated_windows(none), remove_shared_passages(none), near_duplicate_groups(none), with_quality(none), license_notices(none), segmentations.with_segmentations(none, vocabulary)):
