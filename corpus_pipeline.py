@@ -20,6 +20,9 @@ from shelfwise.llm.segmentations import with_segmentations
 from shelfwise.llm.shared_passages import remove_shared_passages
 from shelfwise.session import new_run_dir
 
+#: Documents whose shingles are at least so similar are near copies.
+NEAR_PERCENT = 80
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents in no known language: those without letters, and those far from all labelled ones."""
@@ -28,7 +31,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    kept = near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
+    kept = near_duplicate_groups(docs, NEAR_PERCENT).where("kept").select(F.col("doc_id").alias("kept_id"))
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
 
 

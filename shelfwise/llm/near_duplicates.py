@@ -6,8 +6,8 @@ the number of bins visit one bin each, so every coordinate fills, and the share
 of equal coordinates concentrates around the Jaccard similarity. Bands of
 coordinates propose candidates; full sets decide.
 
-With 26 bands of 5 coordinates, a pair at the similarity of 0.85 shares no band
-with a chance of 2e-7. Equal sets are one class from the start, and no group is
+There are as many bands of 5 coordinates as it takes for a pair at the least similarity
+to share one but for a chance of 3e-7: 26 for 85 %, 38 for 80 %. Equal sets are one class from the start, and no group is
 compared pair by pair: a shingle that no other candidate has bounds what its
 document can be similar to, members of a band are compared with one hub, and only
 those that stay outside the hub's component are compared with the rest.
@@ -19,6 +19,7 @@ Extra columns are ignored, and an empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +33,9 @@ from shelfwise.operators.components import components_of_links
 from shelfwise.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
-BANDS, BAND_SIZE = 26, 5
+BAND_SIZE = 5
+#: Chance that a pair at the least similarity shares no band.
+MISSED = 3e-7
 PERCENT = 85
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.iinfo(np.uint64).max
@@ -70,8 +73,13 @@ def sketches(sets: list[np.ndarray], bins: int) -> np.ndarray:
     return out
 
 
+def bands_for(percent: int) -> int:
+    """How many bands pairs that are ``percent`` similar need."""
+    return math.ceil(math.log(MISSED) / math.log1p(-((percent / 100) ** BAND_SIZE)))
+
+
 def band_keys(coordinates: np.ndarray) -> np.ndarray:
-    keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(coordinates), 1))
+    keys = np.tile(np.arange(1, coordinates.shape[1] // BAND_SIZE + 1, dtype=np.uint64), (len(coordinates), 1))
     for k in range(BAND_SIZE):
         keys = mix(keys * _STEP + coordinates[:, k::BAND_SIZE])
     return keys
@@ -82,12 +90,12 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(values.view(np.int64)))
 
 
-def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketched(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, words in blocks(batch["text"], fold=True):
             sets = shingle_sets(words)
             full = [x for x in sets if len(x)]
-            keys = iter(band_keys(sketches(full, BANDS * BAND_SIZE)) if full else ())
+            keys = iter(band_keys(sketches(full, bands * BAND_SIZE)) if full else ())
             marks = np.array([[x.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(x))] for x in sets], np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"][at : at + len(sets)], "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
@@ -113,26 +121,29 @@ def _with_shared(rows: pa.Table, repeated: pa.Table) -> pa.Table:
     return pa.table({"doc_id": rows["doc_id"], "shingles": rows["shingles"], "shared": pa.array(found[cuts[1:]] - found[cuts[:-1]], pa.int64())})
 
 
-def _possible(a: str, b: str) -> F.Column:
+def _possible(a: str, b: str, percent: int) -> F.Column:
     """Whether two sets can be similar enough, by their sizes and how many shingles they share with any other."""
     common = F.least(F.col(f"{a}.shared"), F.col(f"{b}.shared"))
-    return 100 * common >= PERCENT * (F.col(f"{a}.n") + F.col(f"{b}.n") - common)
+    return 100 * common >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - common)
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the distinct ``pairs`` (a, b) whose full sets are similar enough."""
     left, right = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(left, "a").join(right, "b")
-            .where(100 * common >= PERCENT * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
+            .where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
+
 
+def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Per document: doc_id, n_shingles, component_id (least doc_id linked to it, through others too) and kept.
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles, component_id (least doc_id linked to it, through others too) and kept."""
+    Documents are linked if their sets of shingles are at least ``percent`` similar.
+    """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text")
-    same = ["n_shingles", "sum", "xor"]
-    sketched = texts.mapInArrow(_sketched, "doc_id long, n_shingles long, sum long, xor long, bands array<long>").checkpoint()
+    same, n_bands = ["n_shingles", "sum", "xor"], bands_for(percent)
+    sketched = texts.mapInArrow(lambda batches: _sketched(batches, n_bands), "doc_id long, n_shingles long, sum long, xor long, bands array<long>").checkpoint()
     classes = (sketched.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                .agg(F.min("doc_id").alias("class_id"), F.min_by("bands", "doc_id").alias("bands")).checkpoint())
 
@@ -144,14 +155,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     chunks = tallies.in_chunks(sets, 8 * F.size("shingles"), "doc_id")
     repeated = tallies.repeated_keys(tallies.send_keys(chunks, lambda rows: _list_values(rows)[1]))
     sets = (chunks.rows.groupBy("chunk").cogroup(repeated.groupBy("chunk")).applyInArrow(_with_shared, "doc_id long, shingles array<long>, shared long")
-            .where(100 * F.col("shared") >= PERCENT * F.size("shingles")).checkpoint())
+            .where(100 * F.col("shared") >= percent * F.size("shingles")).checkpoint())
 
     bands = classes.select(F.col("class_id").alias("doc_id"), "bands")
     members = banded.join(sets.select("doc_id", "shared").join(bands, "doc_id"), "doc_id").checkpoint()
     hubs = members.groupBy("band").agg(F.min(F.struct((F.col("n") - F.col("shared")).alias("own"), "doc_id", "n", "shared")).alias("hub")).select("band", "hub.*")
-    near = (members.alias("x").join(hubs.alias("y"), "band").where((F.col("x.doc_id") != F.col("y.doc_id")) & _possible("x", "y"))
+    near = (members.alias("x").join(hubs.alias("y"), "band").where((F.col("x.doc_id") != F.col("y.doc_id")) & _possible("x", "y", percent))
             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-    links = _links(near, sets).checkpoint()
+    links = _links(near, sets, percent).checkpoint()
 
     labels = components_of_links(links)
     labelled = (members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -159,9 +170,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                 .withColumn("stray", F.col("component") != F.coalesce("hub_component", "hub")).checkpoint())
     x, y = labelled.where("stray").alias("x"), labelled.alias("y")
     first_met = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")  # a pair that shares many bands is one row
-    rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & _possible("x", "y") & first_met)
+    rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & _possible("x", "y", percent) & first_met)
             .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct())
-    components = components_of_links(links.union(_links(rest, sets))).toDF("class_id", "component_id")
+    components = components_of_links(links.union(_links(rest, sets, percent))).toDF("class_id", "component_id")
 
     return (sketched.join(classes.select(*same, "class_id"), same, "left").join(components, "class_id", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "class_id")).otherwise(F.col("doc_id")).alias("component_id"))

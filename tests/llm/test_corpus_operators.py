@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfwise.llm import segmentations, simple8b
 from shelfwise.llm.decontamination import contaminated_documents
 from shelfwise.llm.languages import fit_languages, with_language
@@ -87,7 +88,8 @@ def test_shared_passages_are_found_whole_and_one_copy_stays(docs, rows):
     assert {r["text"] for r in found if not r["starts"]} <= {r[1] for r in rows}
 
 
-def test_near_duplicate_groups_match_all_pairs(docs, rows):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicate_groups_match_all_pairs(docs, rows, percent):
     sets = {}
     for doc_id, text, *_ in rows:
         w = split((text or "").lower())
@@ -95,13 +97,20 @@ def test_near_duplicate_groups_match_all_pairs(docs, rows):
     group = {i: i for i in sets}
     for i in sorted(sets):
         for j in sets:
-            if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) and group[i] != group[j]:
+            if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
-    got = {r["doc_id"]: tuple(r) for r in near_duplicate_groups(docs).collect()}
+    got = {r["doc_id"]: tuple(r) for r in near_duplicate_groups(docs, percent).collect()}
     assert got == {i: (i, len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_corpus_keeps_one_of_two_texts_that_are_81_percent_similar(spark):
+    words = [f"w{i}" for i in range(100)]
+    near = ["new" if i in (30, 60) else x for i, x in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near))], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.one_of_near_copies(spark, docs, "").collect()] == [1]
+
+
 def test_quality_measures_match_plain_counts(docs, rows):
     got = {r["doc_id"]: (r["n_words"], r["n_repeat_words"], r["n_dup_lines"]) for r in with_quality(docs).collect()}
     for (doc_id, text, *_), mask in zip(rows, ([*map(lambda r: covered([r], 3)[0], rows)])):
