@@ -24,14 +24,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfwise.llm.lattice import Vocabulary, backward, build, load_vocabulary
 from shelfwise.llm.words import BYTE_CODES, mix, prefix_hashes, span_hashes
 
 SAMPLES = 2
 BATCH_BYTES = 1 << 19
+DECODED_ROWS = 500
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -218,7 +221,22 @@ def with_segmentations(docs: DataFrame, vocabulary: Vocabulary, samples: int = S
     return keyed.mapInArrow(encode, "doc_id long, sample int, pieces array<int>, log_probability double, log_inclusion double")
 
 
+def with_decoded_text(segmentations: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``segmentations`` with ``text``, what the ``pieces`` of each row spell."""
+    spelled = pa.array(vocabulary.pieces, pa.binary())
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, DECODED_ROWS):
+                rows = batch.slice(at, DECODED_ROWS)
+                ends = np.cumsum([0, *pc.list_value_length(rows["pieces"]).to_pylist()])
+                parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spelled.take(rows["pieces"].flatten()))
+                yield rows.append_column("text", pc.utf8_slice_codeunits(pc.binary_join(parts, pa.scalar(b"", pa.binary())).cast(pa.string()), 1))
+
+    return segmentations.mapInArrow(decoded, StructType([*segmentations.schema.fields, StructField("text", StringType())]))
+
+
 def document_segmentations(spark: SparkSession, tables: str) -> DataFrame:
-    """Two distinct sampled segmentations of every document into the pieces of a public vocabulary."""
+    """Two distinct sampled segmentations of every document into the pieces of a public vocabulary, and the text that they decode to."""
     vocabulary = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return with_segmentations(spark.read.parquet(f"{tables}/documents.parquet"), vocabulary)
+    return with_decoded_text(with_segmentations(spark.read.parquet(f"{tables}/documents.parquet"), vocabulary), vocabulary)

@@ -157,6 +157,11 @@ def test_sampled_segmentations_decode_and_follow_their_probabilities(vocabulary)
     assert abs(seconds[top][after] / firsts[top] - chance[after] / (1 - chance[top])) < 0.05
 
 
+def test_segmentations_decode_to_their_texts(docs, rows, vocabulary):
+    found = segmentations.with_decoded_text(segmentations.with_segmentations(docs, vocabulary), vocabulary).where("sample = 0")
+    assert sorted((r["doc_id"], r["text"]) for r in found.select("doc_id", "text").collect()) == sorted((r[0], r[1] or "") for r in rows)
+
+
 def test_likelihood_counts_whole_corpus(docs, rows, vocabulary):
     scored = score_documents(docs.withColumn("training", F.col("doc_id") % 3 != 0), vocabulary).collect()
     counts = Counter(w for r in rows if r[0] % 3 for w in [*map(bytes.lower, split(r[1])), b" end"])
