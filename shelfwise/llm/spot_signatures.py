@@ -35,6 +35,8 @@ from shelfwise.llm.words import FOLDED_CODES, Words, blocks, mix, prefix_hashes,
 
 CHAIN = 3
 GAP = 8
+#: Rows whose texts are taken apart at once.
+SLICE_ROWS = 200
 #: Likenesses below are reported as 0.
 LEAST = 0.02
 #: The most frequent function words of some languages.
@@ -92,7 +94,9 @@ def with_fingerprints(rows: DataFrame, **texts: str) -> DataFrame:
 
     def fingerprinted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*(batch[x.name] for x in kept), *(fingerprint(batch[x]) for x in texts.values())], [*(x.name for x in kept), *texts])
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                yield pa.RecordBatch.from_arrays([*(part[x.name] for x in kept), *(fingerprint(part[x]) for x in texts.values())], [*(x.name for x in kept), *texts])
 
     return rows.mapInArrow(fingerprinted, StructType([*kept, *new.fields]))
 
