@@ -4,10 +4,7 @@ The pieces are those of an existing vocabulary; their scores weight the
 segmentations. A forward recursion in log space sums every segmentation of a word,
 so no single one is chosen. The vocabulary's scores are first re-estimated on the
 training documents: each piece gets its expected count over all segmentations
-(``ROUNDS`` times). A word of the training documents is also a piece of its own,
-weighted by its share there; ``SPELLED`` is the chance that a word is spelled from
-the vocabulary's pieces instead. A document's score is the sum over its words and
-its end, and ``spelled_score`` is that of the vocabulary's pieces alone.
+(``ROUNDS`` times). A document's score is the sum over its words and its end.
 
 Beside it stands a baseline of whole words with one added to each count. Counts
 cover all training documents. Words are told apart by 64-bit hashes.
@@ -34,7 +31,8 @@ from shelfwise.session import checkpoint_dir
 ROUNDS = 2
 #: Added to each piece's expected count.
 SMOOTHING = 0.1
-SPELLED = 0.05
+#: Bytes of words whose lattices are built at once, or a single longer word.
+RUN_BYTES = 1 << 18
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 
@@ -107,6 +105,17 @@ def fit_scores(training: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray,
     return scores, tokens
 
 
+def marginals(vocabulary: Vocabulary, scores: np.ndarray, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The log-probability of each unit between ``offsets`` in ``data``, over all its segmentations."""
+    found, at = [np.zeros(0)], 0
+    while at < len(offsets) - 1:
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + RUN_BYTES, "right")) - 1)
+        lattices = build(vocabulary, offsets[at : to + 1] - offsets[at], data[offsets[at] : offsets[to]])
+        found.append(forward(lattices, scores)[lattices.first[1:] - 1])
+        at = to
+    return np.concatenate(found)
+
+
 def _word_totals(bucket: pa.Table) -> pa.Table:
     """For each chunk of a bucket, its words' counts in the corpus, and how many counted words no earlier chunk holds."""
     bucket = bucket.sort_by("chunk")
@@ -121,7 +130,7 @@ def _word_totals(bucket: pa.Table) -> pa.Table:
 
 
 def score_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text, training): doc_id, n_tokens, n_known, train_tokens, and in log10 base_score, score and spelled_score."""
+    """Per row of ``docs`` (doc_id, text, training): doc_id, n_tokens, n_known, train_tokens, and in log10 base_score and score."""
     checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", "training")
     scores, tokens = fit_scores(docs.where("training"), vocabulary)
@@ -138,30 +147,26 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         hashes, sizes, keys, _, offsets, data = _distinct(rows["text"])
         found = np.concatenate([np.zeros(0, np.uint64), *(tallies.unpacked(x) for x in totals["keys"].to_pylist())])
         counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x, np.int64) for x in totals["totals"].to_pylist())])[np.argsort(found)]
-        lattices = build(vocabulary, offsets, data)
-        spelled = forward(lattices, scores)[lattices.first[1:] - 1]
-        words = np.log((1 - SPELLED) * counts / max(tokens, 1) + SPELLED * np.exp(spelled)) if tokens else spelled
-        words = np.where(np.isfinite(words), words, np.log(SPELLED) + spelled)  # a very long word's chance is 0 in floating point
+        words = marginals(vocabulary, scores, offsets, data)
         place, text = np.searchsorted(keys, hashes), np.repeat(np.arange(len(sizes)), sizes)
         per_text = lambda values: np.bincount(text, values[place], len(sizes)) if len(place) else np.zeros(len(sizes))
         new = np.zeros(len(sizes), np.int64)
         new[:1] = sum(totals["new"].to_pylist())
         return pa.table({
             "doc_id": rows["doc_id"], "training": rows["training"], "n_words": pa.array(sizes.astype(np.int64)), "n_known_words": pa.array(per_text((counts > 0).astype(float)).astype(np.int64)),
-            "log_counts": pa.array(per_text(np.log10(counts + 1.0))), "score": pa.array(per_text(words) / np.log(10)), "spelled_score": pa.array((per_text(spelled) + scores[-1]) / np.log(10)), "new_words": pa.array(new),
+            "log_counts": pa.array(per_text(np.log10(counts + 1.0))), "score": pa.array((per_text(words) + scores[-1]) / np.log(10)), "new_words": pa.array(new),
         })
 
     totals = chunks.rows.groupBy("chunk").applyInArrow(send, "bucket int, chunk long, keys binary, counts binary").groupBy("bucket").applyInArrow(_word_totals, "chunk long, keys binary, totals binary, new long")
     scored = (chunks.rows.groupBy("chunk").cogroup(totals.groupBy("chunk"))
-              .applyInArrow(score, "doc_id long, training boolean, n_words long, n_known_words long, log_counts double, score double, spelled_score double, new_words long").checkpoint())
+              .applyInArrow(score, "doc_id long, training boolean, n_words long, n_known_words long, log_counts double, score double, new_words long").checkpoint())
     ends, distinct = scored.agg(F.count_if("training"), F.sum("new_words")).first()
     distinct = (distinct or 0) + (ends > 0)
-    end_score = float(np.log10((1 - SPELLED) * ends / tokens + SPELLED * np.exp(scores[-1])) if tokens else scores[-1] / np.log(10))
     n_tokens = F.col("n_words") + 1
     return scored.select(
         "doc_id", n_tokens.alias("n_tokens"), (F.col("n_known_words") + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("log_counts") + float(np.log10(ends + 1)) - n_tokens * float(np.log10(tokens + distinct + 1))).alias("base_score"),
-        (F.col("score") + end_score).alias("score"), "spelled_score")
+        "score")
 
 
 def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:

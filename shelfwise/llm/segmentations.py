@@ -33,7 +33,7 @@ from shelfwise.llm.lattice import Vocabulary, backward, build, load_vocabulary
 from shelfwise.llm.words import BYTE_CODES, mix, prefix_hashes, span_hashes
 
 SAMPLES = 2
-BATCH_BYTES = 1 << 19
+BATCH_BYTES = 1 << 16
 DECODED_ROWS = 500
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -198,45 +198,54 @@ def decode(vocabulary: Vocabulary, pieces: np.ndarray) -> str:
     return b"".join(vocabulary.pieces[i] for i in pieces)[1:].decode()
 
 
-def with_segmentations(docs: DataFrame, vocabulary: Vocabulary, samples: int = SAMPLES) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text) and sample: doc_id, sample (from 0), pieces, log_probability and log_inclusion."""
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, samples: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
+        ends, at = np.cumsum(sizes), 0
+        while at < len(sizes):
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] - sizes[at] + BATCH_BYTES, "right")))
+            found = sample_segmentations(vocabulary, batch["text"][at:to].to_pylist(), batch["key"][at:to].to_numpy().view(np.uint64), samples)
+            rows = [(at + i, k, *x) for i, own in enumerate(found) for k, x in enumerate(own)]
+            pieces = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(x[2]) for x in rows)]), pa.int32()), pa.array(np.concatenate([x[2] for x in rows]), pa.int32()))
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"].take(pa.array([x[0] for x in rows])), "sample": pa.array([x[1] for x in rows], pa.int32()), "pieces": pieces,
+                "log_probability": pa.array([x[3] for x in rows], pa.float64()), "log_inclusion": pa.array([x[4] for x in rows], pa.float64()),
+            })
+            at = to
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], spelled: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Add ``text``, joined from the pieces as ``spelled``, to each batch."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, DECODED_ROWS):
+            rows = batch.slice(at, DECODED_ROWS)
+            ends = np.cumsum([0, *pc.list_value_length(rows["pieces"]).to_pylist()])
+            parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spelled.take(rows["pieces"].flatten()))
+            yield rows.append_column("text", pc.utf8_slice_codeunits(pc.binary_join(parts, pa.scalar(b"", pa.binary())).cast(pa.string()), 1))
+
+
+def with_segmentations(docs: DataFrame, vocabulary: Vocabulary, samples: int = SAMPLES, decode: bool = False) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text) and sample: doc_id, sample (from 0), pieces, log_probability and log_inclusion.
+
+    ``decode`` adds the ``text`` that the pieces spell.
+    """
+    spelled = pa.array(vocabulary.pieces, pa.binary())
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, at = batch["text"].to_pylist(), 0
-            while at < len(texts):
-                to, size = at, 0
-                while to < len(texts) and (to == at or size < BATCH_BYTES):
-                    size += len(texts[to] or "")
-                    to += 1
-                found = sample_segmentations(vocabulary, texts[at:to], batch["key"][at:to].to_numpy().view(np.uint64), samples)
-                rows = [(at + i, k, *x) for i, own in enumerate(found) for k, x in enumerate(own)]
-                pieces = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(x[2]) for x in rows)]), pa.int32()), pa.array(np.concatenate([x[2] for x in rows]), pa.int32()))
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch["doc_id"].take(pa.array([x[0] for x in rows])), "sample": pa.array([x[1] for x in rows], pa.int32()), "pieces": pieces,
-                    "log_probability": pa.array([x[3] for x in rows], pa.float64()), "log_inclusion": pa.array([x[4] for x in rows], pa.float64()),
-                })
-                at = to
+        found = _encoded(batches, vocabulary, samples)
+        return _decoded(found, spelled) if decode else found
 
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
-    return keyed.mapInArrow(encode, "doc_id long, sample int, pieces array<int>, log_probability double, log_inclusion double")
+    return keyed.mapInArrow(encode, "doc_id long, sample int, pieces array<int>, log_probability double, log_inclusion double" + ", text string" * decode)
 
 
 def with_decoded_text(segmentations: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``segmentations`` with ``text``, what the ``pieces`` of each row spell."""
     spelled = pa.array(vocabulary.pieces, pa.binary())
-
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, DECODED_ROWS):
-                rows = batch.slice(at, DECODED_ROWS)
-                ends = np.cumsum([0, *pc.list_value_length(rows["pieces"]).to_pylist()])
-                parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spelled.take(rows["pieces"].flatten()))
-                yield rows.append_column("text", pc.utf8_slice_codeunits(pc.binary_join(parts, pa.scalar(b"", pa.binary())).cast(pa.string()), 1))
-
-    return segmentations.mapInArrow(decoded, StructType([*segmentations.schema.fields, StructField("text", StringType())]))
+    return segmentations.mapInArrow(lambda batches: _decoded(batches, spelled), StructType([*segmentations.schema.fields, StructField("text", StringType())]))
 
 
 def document_segmentations(spark: SparkSession, tables: str) -> DataFrame:
     """Two distinct sampled segmentations of every document into the pieces of a public vocabulary, and the text that they decode to."""
     vocabulary = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return with_decoded_text(with_segmentations(spark.read.parquet(f"{tables}/documents.parquet"), vocabulary), vocabulary)
+    return with_segmentations(spark.read.parquet(f"{tables}/documents.parquet"), vocabulary, decode=True)

@@ -15,7 +15,7 @@ from shelfwise.llm.decontamination import contaminated_documents
 from shelfwise.llm.languages import fit_languages, with_language
 from shelfwise.llm.lattice import load_vocabulary
 from shelfwise.llm.licenses import license_notices
-from shelfwise.llm.likelihood import score_documents
+from shelfwise.llm.likelihood import marginals, score_documents
 from shelfwise.llm.near_duplicates import near_duplicate_groups
 from shelfwise.llm.quality_rules import with_quality
 from shelfwise.llm.repeated_windows import remove_repeated_windows
@@ -158,7 +158,9 @@ def test_sampled_segmentations_decode_and_follow_their_probabilities(vocabulary)
 
 
 def test_segmentations_decode_to_their_texts(docs, rows, vocabulary):
-    found = segmentations.with_decoded_text(segmentations.with_segmentations(docs, vocabulary), vocabulary).where("sample = 0")
+    found = segmentations.with_segmentations(docs, vocabulary, decode=True).where("sample = 0")
+    again = segmentations.with_decoded_text(segmentations.with_segmentations(docs, vocabulary), vocabulary).where("sample = 0")
+    assert sorted(map(str, again.collect())) == sorted(map(str, found.collect()))
     assert sorted((r["doc_id"], r["text"]) for r in found.select("doc_id", "text").collect()) == sorted((r[0], r[1] or "") for r in rows)
 
 
@@ -173,6 +175,25 @@ def test_likelihood_counts_whole_corpus(docs, rows, vocabulary):
         assert r["score"] < 0
 
 
+def test_marginals_sum_every_segmentation(vocabulary, monkeypatch):
+    monkeypatch.setattr("shelfwise.llm.likelihood.RUN_BYTES", 10)
+    words = ["the", "a", "segmentation", "été", "zzz", "語x", "x" * 12]
+    pieces = {vocabulary.pieces[i]: vocabulary.scores[i] for i in vocabulary.ids}
+
+    def ways(rest: str) -> list[float]:
+        """The log-probability of each segmentation of ``rest``."""
+        if not rest:
+            return [0.0]
+        heads = [(n, pieces[head]) for n in range(1, len(rest) + 1) if (head := rest[:n].encode()) in pieces]
+        if rest[0].encode() not in pieces:
+            heads.append((1, sum(vocabulary.scores[vocabulary.bytes_[b]] for b in rest[0].encode())))
+        return [score + tail for n, score in heads for tail in ways(rest[n:])]
+
+    units = [(" " + w).encode() for w in words]
+    found = marginals(vocabulary, vocabulary.scores, np.cumsum([0, *map(len, units)]), np.frombuffer(b"".join(units), np.uint8))
+    assert found == pytest.approx([np.log(np.exp(ways(" " + w)).sum()) for w in words])
+
+
 def test_languages_are_told_apart_and_strange_texts_rejected(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     model = fit_languages(docs.where("doc_id % 4 <> 2"))
