@@ -41,3 +41,18 @@ def floor_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, floored (negative when end precedes start)."""
     micros = F.timestamp_diff("MICROSECOND", start, end)
     return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
+
+
+def wall_clock_instant(c: Column) -> Column:
+    """A zone-free timestamp as the instant when clocks in UTC show it, for event-time watermarks."""
+    # Built from its parts: differences of timestamps pass through the session's time zone.
+    seconds = F.unix_date(c.cast("date")).cast("bigint") * 86_400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return F.timestamp_micros(seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint"))
+
+
+def instant_wall_clock(c: Column) -> Column:
+    """What clocks in UTC show at an instant; the inverse of ``wall_clock_instant``."""
+    seconds = F.floor(F.unix_micros(c) / F.lit(1_000_000).cast("decimal(7,0)"))
+    days = F.floor(seconds / F.lit(86_400).cast("decimal(5,0)"))
+    left = (F.unix_micros(c) - days * 86_400_000_000).cast("decimal(18,0)") / F.lit(1_000_000)
+    return F.date_from_unix_date(days.cast("int")).cast("timestamp_ntz") + F.make_dt_interval(secs=left.cast("decimal(18,6)"))

@@ -119,7 +119,7 @@ def changed_since(crm: DataFrame, night: dt.datetime, since: dt.datetime) -> Dat
 def clean_extract(crm: DataFrame, night: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """The nightly customer quality job over one extract.
 
-    Returns (clean staging, marked rows). Steps in order: blank handling, email
+    Returns (clean staging, the extract's rows as given with the rules they fail). Steps in order: blank handling, email
     and phone cleaning, address standardising, rule marking on the same row,
     then one survivor per customer ranked by the original modification time.
     """
@@ -138,7 +138,7 @@ def clean_extract(crm: DataFrame, night: dt.datetime) -> tuple[DataFrame, DataFr
     survivors = deduplicate(cleaned, rank_by="__orig_lmd").select(
         "customer_id", "first_name", "last_name", "email", "phone", "address", "city", "state", "zip_code",
         "country", "loyalty_tier", "loyalty_points", "segment", "last_modified_date", "is_active", "failed_rules")
-    return survivors, marked.select("customer_id", "extract_timestamp", "failed_rules")
+    return survivors, mark_invalid(extract_of(crm, night))
 
 
 def customer_issue_log(marked: DataFrame, identified: dt.datetime) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import date_key, day, ts
 from shelfwise.operators.dedup import first_per_key, latest_per_key
-from shelfwise.operators.quality import require_unique
+from shelfwise.operators.quality import ConstraintViolation, require_unique
 from shelfwise.operators.scd import any_differs, classify_changes, scd1_apply, scd2_apply
 from shelfwise.plans import calendar as cal
 from shelfwise.plans.customers import incoming_customers
@@ -200,8 +200,14 @@ class DimensionLoader:
     def customer_night(self, incoming: DataFrame, night: dt.datetime, step=customer_scd2_night, table: str = "dim_customer") -> None:
         """Apply one night's customers, one row per customer id, to the snapshot before that night."""
         current = self.wh.read(table, latest_only=True, before=batch_id(night))
-        dim = step(current, incoming, night, self.wh.noted_max(table, before=batch_id(night)))
-        self.wh.write(dim, table, batch_id(night), max_of="customer_key")
+        dim = step(current, incoming, night, self.wh.noted_max(table, before=batch_id(night))).persist()
+        try:
+            wrong = current_customer_check(dim).limit(1).collect()
+            if wrong:
+                raise ConstraintViolation(f"{table}: not one current row per customer, e.g. {wrong[0].asDict()}")
+            self.wh.write(dim, table, batch_id(night), max_of="customer_key")
+        finally:
+            dim.unpersist()
 
 
 def load_all(loader: "DimensionLoader", holidays: DataFrame, stores: DataFrame, catalog: DataFrame,

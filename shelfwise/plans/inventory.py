@@ -1,25 +1,26 @@
 """Daily inventory facts from weekly stock snapshots, and the stock reports.
 
 Days of supply need each store-product's unit sales over the 30 days ending on
-a snapshot date. Instead of a range join, daily unit totals (pre-aggregated per
-store, product and day) are matched to the snapshot dates whose window covers
-the day through a small day -> snapshot table (at most 30 rows per snapshot
-date, bounded by the calendar), which is broadcast into an equi-join.
+a snapshot date. Stock rows and daily unit totals (pre-aggregated per store,
+product and day) are put in one order of days per store and product, where a
+window over a range of days sums the totals before each stock row. Only the
+sales of the days that some window reaches are read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import money
 from shelfwise.functions.dates import ts
 from shelfwise.operators.dedup import latest_per_key
+from shelfwise.operators.lookups import bounded_broadcast
 from shelfwise.plans import calendar as cal
 from shelfwise.plans.extracts import convert_inventory
-from shelfwise.plans.sales import Dimensions, SalesRun
+from shelfwise.plans.sales import Dimensions, SalesRun, read_facts
 from shelfwise.session import new_run_dir
 from shelfwise.sinks.warehouse import Warehouse, batch_id
 from shelfwise.sources.tables import INVENTORY_COLUMNS
@@ -29,21 +30,32 @@ INVENTORY_FACT_COLUMNS = ["date_key", "store_key", "product_key", "store_id", "p
                           "quantity_on_hand", "quantity_on_order", "reorder_point", "inventory_value",
                           "days_of_supply", "load_date"]
 
-#: Days of supply beyond the int range are reported as its end.
-MAX_DAYS = 2**31 - 1
+#: Days of supply beyond the int range, on either side, are reported as its end.
+LEAST_DAYS, MOST_DAYS = -(2**31), 2**31 - 1
 
 
-def trailing_sales(facts: DataFrame, snapshot_dates: DataFrame, days: int, sums: dict[str, str]) -> DataFrame:
-    """Sums of fact columns (name: column) per snapshot, store and product over the ``days`` days ending on the snapshot."""
-    covers = snapshot_dates.select("snapshot_date", F.explode(F.sequence(
-        F.date_sub("snapshot_date", days - 1), F.col("snapshot_date"))).alias("sale_day"))
-    daily = (facts.groupBy("store_key", "product_key", F.to_date("transaction_date").alias("sale_day"))
+def sales_before(wh: Warehouse, stock: DataFrame, days: int) -> DataFrame:
+    """The sales facts of the days that the ``days`` days up to any snapshot date of ``stock`` cover."""
+    first, last = stock.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    if first is None:
+        return read_facts(wh).limit(0)
+    return read_facts(wh, first=first - dt.timedelta(days=days - 1), last=last)
+
+
+def with_trailing_sales(stock: DataFrame, facts: DataFrame, days: int, sums: dict[str, str]) -> DataFrame:
+    """``stock`` with sums of fact columns (name: column) over the ``days`` days ending on each row's snapshot date.
+
+    The sums are NULL without sales.
+    """
+    daily = (facts.groupBy("store_key", "product_key", F.unix_date(F.to_date("transaction_date")).alias("day"))
              .agg(*[F.sum(column).alias(name) for name, column in sums.items()]))
-    return (daily.join(F.broadcast(covers), "sale_day")
-            .groupBy("snapshot_date", "store_key", "product_key").agg(*[F.sum(name).alias(name) for name in sums]))
+    rows = stock.select("store_key", "product_key", F.unix_date("snapshot_date").alias("day"), F.struct(*stock.columns).alias("stock"))
+    before = Window.partitionBy("store_key", "product_key").orderBy("day").rangeBetween(1 - days, 0)
+    merged = daily.unionByName(rows, allowMissingColumns=True).select("stock", *[F.sum(name).over(before).alias(name) for name in sums])
+    return merged.where(F.col("stock").isNotNull()).select("stock.*", *sums)
 
 
-def build_inventory_facts(snapshots: DataFrame, dims: Dimensions, facts: DataFrame, load_date: dt.datetime,
+def build_inventory_facts(snapshots: DataFrame, dims: Dimensions, wh: Warehouse, load_date: dt.datetime,
                           days: int = SUPPLY_WINDOW_DAYS) -> tuple[DataFrame, DataFrame]:
     """(inventory facts, rejects). The latest extract wins per snapshot date, store and product."""
     converted = convert_inventory(snapshots.select(*INVENTORY_COLUMNS))
@@ -53,28 +65,29 @@ def build_inventory_facts(snapshots: DataFrame, dims: Dimensions, facts: DataFra
                           ["snapshot_date", "store_id", "product_id"], "extract_date")
     keyed = (good.join(F.broadcast(dims.date.select(F.col("date").alias("snapshot_date"), "date_key")),
                        "snapshot_date", "left")
-             .join(F.broadcast(dims.store.select("store_id", "store_key")), "store_id", "left")
+             .join(bounded_broadcast(dims.store.select("store_id", "store_key"), known_rows=dims.store_rows), "store_id", "left")
              .join(dims.current_products.select("product_id", "product_key", "unit_cost"), "product_id", "left"))
     miss = (F.when(F.col("date_key").isNull(), "unknown_date").when(F.col("store_key").isNull(), "unknown_store")
             .when(F.col("product_key").isNull(), "unknown_product"))
     keyed = keyed.withColumn("reason", miss)
     unmatched = keyed.where(F.col("reason").isNotNull()).select(*INVENTORY_COLUMNS, "reason")
     matched = keyed.where(F.col("reason").isNull())
-    dates = matched.select("snapshot_date").distinct()
-    units = trailing_sales(facts, dates, days, {"units": "quantity"})
-    out = (matched.join(units, ["snapshot_date", "store_key", "product_key"], "left").select(
+    supplied = with_trailing_sales(matched, sales_before(wh, snapshots, days), days, {"units": "quantity"})
+    available = F.floor(F.col("quantity_on_hand").cast("bigint") * days / F.col("units"))
+    out = (supplied.select(
         "date_key", "store_key", "product_key", "store_id", "product_id", "snapshot_date", "quantity_on_hand",
         "quantity_on_order", "reorder_point",
         money.to_money(F.col("quantity_on_hand") * F.col("unit_cost")).alias("inventory_value"),
         F.when(F.coalesce(F.col("units"), F.lit(0)) == 0, F.lit(None).cast("int"))
-        .otherwise(F.least(F.floor(F.col("quantity_on_hand").cast("bigint") * days / F.col("units")), F.lit(MAX_DAYS)).cast("int")).alias("days_of_supply"),
+        .otherwise(F.greatest(F.least(available, F.lit(MOST_DAYS)), F.lit(LEAST_DAYS)).cast("int")).alias("days_of_supply"),
         ts(load_date).alias("load_date")))
     return out, bad.unionByName(unmatched)
 
 
 def load_inventory(run: SalesRun, load_date: dt.datetime = cal.QUARTER_LOAD) -> DataFrame:
     """Write inventory facts partitioned by snapshot date; a rerun replaces the dates it loads."""
-    facts, rejects = build_inventory_facts(run.src.inventory_snapshots, run.dims, run.facts(), load_date)
+    run.facts()
+    facts, rejects = build_inventory_facts(run.src.inventory_snapshots, run.dims, run.wh, load_date)
     batch = batch_id(load_date)
     run.wh.write(rejects, "inventory_fact_rejects", batch)
     laid_out = (facts.repartitionByRange("snapshot_date", "store_key", "product_key")
@@ -110,12 +123,11 @@ def inventory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock_totals(load_inventory(_run(spark, tables_dir, "inventory-summary")))
 
 
-def turnover(inv: DataFrame, facts: DataFrame, products: DataFrame, days: int = 7) -> DataFrame:
+def turnover(inv: DataFrame, wh: Warehouse, products: DataFrame, days: int = 7) -> DataFrame:
     """Stock turns and weeks of cover per snapshot date, store and category, from the sales of the ``days`` days up to it."""
-    sold = trailing_sales(facts, inv.select("snapshot_date").distinct(), days, {"units": "quantity", "sold_cost": "cost"})
+    sold = with_trailing_sales(inv, sales_before(wh, inv, days), days, {"units": "quantity", "sold_cost": "cost"})
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
-    sums = (inv.join(products.select("product_key", "category"), "product_key")
-            .join(sold, ["snapshot_date", "store_key", "product_key"], "left")
+    sums = (sold.join(products.select("product_key", "category"), "product_key")
             .groupBy("snapshot_date", "store_id", "category")
             .agg(total("quantity_on_hand").alias("on_hand"), money.money_sum(F.col("inventory_value")).alias("stock_value"),
                  total("units").alias("units_sold"), money.money_sum(F.col("sold_cost")).alias("cost_of_sales")))
@@ -127,7 +139,7 @@ def turnover(inv: DataFrame, facts: DataFrame, products: DataFrame, days: int =
 def inventory_turnover_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How fast the stock of each store and category sells, week by week."""
     run = _run(spark, tables_dir, "inventory-turnover")
-    return turnover(load_inventory(run), run.facts(), run.dims.product)
+    return turnover(load_inventory(run), run.wh, run.dims.product)
 
 
 def low_stock_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

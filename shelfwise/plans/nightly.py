@@ -166,8 +166,7 @@ class NightlyLoad:
         """Replace the snapshot dates of which stock landed, with all staged stock of those dates."""
         dates = self.wh.read_batch("inventory_staging", self.batch).select("snapshot_date").distinct()
         staged = self.wh.read("inventory_staging").join(F.broadcast(dates), "snapshot_date", "left_semi")
-        facts, rejects = build_inventory_facts(staged.select(*INVENTORY_COLUMNS), self.dims(),
-                                               read_facts(self.wh), self.as_of)
+        facts, rejects = build_inventory_facts(staged.select(*INVENTORY_COLUMNS), self.dims(), self.wh, self.as_of)
         self.wh.write(rejects, "inventory_fact_rejects", self.batch)
         return self.wh.write(facts.repartitionByRange("snapshot_date", "store_key", "product_key"),
                              "fact_inventory", self.batch, partition_by=["snapshot_date"])

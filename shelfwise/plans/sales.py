@@ -3,7 +3,8 @@
 Plan of the merge, per batch of staged sales:
 
 1. one row per transaction id (latest ``recorded_at``), a shuffle on the id;
-2. ids already in the fact table are skipped (anti join on the id column only);
+2. ids already in the fact table are skipped (anti join with a table of loaded
+   ids in buckets, which is read in place, without shuffling past loads);
 3. date and store keys come from broadcast dimensions of fixed size; product
    and customer keys from shuffle joins (NULL customers are spread, not piled
    into one partition);
@@ -16,11 +17,10 @@ Plan of the merge, per batch of staged sales:
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import money
@@ -32,6 +32,7 @@ from shelfwise.plans import calendar as cal
 from shelfwise.plans.dimensions import DimensionLoader, load_all
 from shelfwise.session import new_run_dir
 from shelfwise.sinks.files import write_reject_file
+from shelfwise.sinks.loaded_ids import LoadedIds
 from shelfwise.sinks.warehouse import Warehouse, batch_id
 from shelfwise.sources.tables import POS_SALES_COLUMNS, Sources
 
@@ -100,10 +101,6 @@ def merge_reason() -> F.Column:
             .when(F.col("date_key").isNull(), "unknown_date"))
 
 
-def fact_ids(facts: DataFrame | None) -> DataFrame | None:
-    return None if facts is None else facts.select("transaction_id")
-
-
 def layout_facts(facts: DataFrame) -> DataFrame:
     """Range-partition and sort facts by date and store, so month folders hold sorted files; a large store's day is split."""
     return (facts.withColumn("month", month_label(F.col("transaction_date")))
@@ -127,14 +124,10 @@ def merge_sales(wh: Warehouse, staged: DataFrame, dims: Dimensions, as_of: dt.da
     (input = facts + rejects + skipped).
     """
     batch = batch or batch_id(as_of)
-    existing = wh.read(fact_table, excluding=batch)  # later batches too: a rerun must not load what they hold
     slices = [slice_col] if slice_col else []
-    # The input is counted on the same pass that deduplicates it, not by a second scan.
-    seen = Observation(f"merge-input-{uuid.uuid4().hex[:8]}")
-    observed = staged.select(*POS_SALES_COLUMNS, "recorded_at", *slices).observe(seen, F.count(F.lit(1)).alias("n"))
-    unique = latest_per_key(observed, ["transaction_id", *slices], "recorded_at")
-    if existing is not None:
-        unique = unique.join(fact_ids(existing), "transaction_id", "left_anti")
+    loaded = LoadedIds(wh, fact_table, "transaction_id")
+    rows = staged.select(*POS_SALES_COLUMNS, "recorded_at", *slices)
+    unique = loaded.without_loaded(latest_per_key(rows, ["transaction_id", *slices], "recorded_at"), batch)
     labelled = with_metrics(resolve_keys(unique, dims)).withColumn("reject_reason", merge_reason())
     if slice_col:
         first_ok = F.min(F.when(F.col("reject_reason").isNull(), F.col(slice_col))).over(
@@ -157,19 +150,18 @@ def merge_sales(wh: Warehouse, staged: DataFrame, dims: Dimensions, as_of: dt.da
             F.col("discount").alias("discount_percent"), "discount_amount", "revenue",
             money.line_cost(F.col("unit_cost"), F.col("quantity")).alias("cost"),
             "transaction_date", "total_amount", *slices)
-        start = max_key(existing, "sales_key")
+        loaded.add(good.select("transaction_id"), batch)
+        start = wh.greatest_noted(fact_table, excluding=batch)
         keyed = assign_keys(good, [*slices, "transaction_id"], "sales_key", start_after=start)
         facts = keyed.select(
             "sales_key", "date_key", "store_key", "product_key", "customer_key", "transaction_id", "quantity",
             "unit_price", "discount_percent", "discount_amount", "revenue", "cost",
             money.to_money(F.col("revenue") - F.col("cost")).alias("gross_profit"),
             F.col("total_amount").alias("net_revenue"), "transaction_date", load_date.alias("load_date"), *slices)
-        n_facts = wh.write(layout_facts(facts), fact_table, batch, partition_by=["month"])
+        n_facts = wh.write(layout_facts(facts), fact_table, batch, partition_by=["month"], max_of="sales_key")
     finally:
         labelled.unpersist()
-    n_input = seen.get.get("n")
-    if n_input is None:  # a plan found to be empty while it runs drops the observation
-        n_input = staged.count()
+    n_input = staged.count()
     counts = {"input": n_input, "facts": n_facts, "rejects": n_rejects, "skipped": n_input - n_facts - n_rejects}
     # Audit row of the load: every input row is a fact, a reject or a skipped duplicate.
     audit = wh.spark.range(1).select(F.lit(fact_table).alias("fact_table"), F.lit(batch).alias("batch_id"),
@@ -178,8 +170,13 @@ def merge_sales(wh: Warehouse, staged: DataFrame, dims: Dimensions, as_of: dt.da
     return counts
 
 
-def read_facts(wh: Warehouse, fact_table: str = "fact_sales") -> DataFrame:
+def read_facts(wh: Warehouse, fact_table: str = "fact_sales", first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """The loaded facts; with ``first`` and ``last``, those of sales on these days, read from their months' files only."""
     facts = wh.read(fact_table)
+    if first is not None:
+        facts = facts.where(F.col("month").between(f"{first:%Y-%m}", f"{last:%Y-%m}")
+                            & (F.col("transaction_date") >= ts(dt.datetime.combine(first, dt.time())))
+                            & (F.col("transaction_date") < ts(dt.datetime.combine(last + dt.timedelta(days=1), dt.time()))))
     return facts.select(*FACT_COLUMNS)
 
 

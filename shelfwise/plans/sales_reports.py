@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import money
 from shelfwise.functions.dates import day, month_label, ts
 from shelfwise.operators.dedup import top_k_per_group
+from shelfwise.operators.lookups import bounded_broadcast
 from shelfwise.plans import calendar as cal
 from shelfwise.plans.sales import SalesRun, merge_sales, read_facts, transform_sales
 from shelfwise.session import new_run_dir
@@ -32,7 +33,7 @@ def sales_run(spark: SparkSession, tables_dir: str, name: str) -> SalesRun:
 
 
 def _stores(run: SalesRun) -> DataFrame:
-    return F.broadcast(run.dims.store.select("store_key", "store_id", "region"))
+    return bounded_broadcast(run.dims.store.select("store_key", "store_id", "region"), known_rows=run.dims.store_rows)
 
 
 def monthly_region_report(facts: DataFrame, stores: DataFrame) -> DataFrame:

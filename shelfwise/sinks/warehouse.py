@@ -164,6 +164,10 @@ class Warehouse:
             return 0
         return int(info["note"]) if info.get("note") not in (None, "") else None
 
+    def greatest_noted(self, table: str, excluding: str | None = None) -> int:
+        """The greatest key that the writes of all batches of ``table`` but ``excluding`` recorded, 0 without any."""
+        return max([0, *(int(b["note"] or 0) for b in self.batches(table) if b["batch_id"] != excluding)])
+
     def latest_batch_info(self, table: str, before: str | None = None) -> dict | None:
         batches = [b for b in self.batches(table) if before is None or b["batch_id"] < before]
         return batches[-1] if batches else None
