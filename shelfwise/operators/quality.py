@@ -36,11 +36,22 @@ def orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str
     return counts.join(parents, "missing_value", "left_anti")
 
 
+def fits_decimal(value: Column, precision: int, scale: int) -> Column:
+    """Whether a number, rounded to ``scale`` places, fits ``decimal(precision, scale)``; NULL for NULL."""
+    return F.abs(F.round(value, scale)) < F.lit(10 ** (precision - scale))
+
+
+def fits_int(value: Column) -> Column:
+    """Whether a number lies within the range of a 32-bit integer; NULL for NULL."""
+    return value.between(-(2**31), 2**31 - 1)
+
+
 def column_limits(df: DataFrame, table: str, max_lengths: dict[str, Column | str],
-                  not_null: list[str]) -> DataFrame:
-    """Rows breaking maximum lengths (in characters) and not-null limits, per column.
+                  not_null: list[str], decimals: dict[str, tuple[int, int]] | None = None) -> DataFrame:
+    """Rows breaking maximum lengths (in characters), not-null limits and decimal ranges, per column.
 
-    ``max_lengths`` maps a column name to (expression or column name, limit).
+    ``max_lengths`` maps a column name to (expression or column name, limit), and
+    ``decimals`` one to the (precision, scale) that its values must fit.
     Returns one row per (table_name, column_name, violation) with violating rows > 0.
     """
     checks: list[tuple[str, str, Column]] = []
@@ -49,6 +60,8 @@ def column_limits(df: DataFrame, table: str, max_lengths: dict[str, Column | str
         checks.append((name, "too_long", F.length(c) > limit))
     for name in not_null:
         checks.append((name, "null", F.col(name).isNull()))
+    for name, (precision, scale) in (decimals or {}).items():
+        checks.append((name, "out_of_range", ~fits_decimal(F.col(name), precision, scale)))
     counts = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
     rows = F.array(*[F.struct(F.lit(n).alias("column_name"), F.lit(v).alias("violation"),
                               F.col(f"c{i}").alias("violating_rows"))

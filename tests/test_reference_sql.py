@@ -4,7 +4,7 @@ import pytest
 
 from shelfwise.compare import differences, duckdb_rows
 from shelfwise.oracles import ORDERED, oracle_sql_by_query
-from shelfwise.plans import audit, dimension_jobs, extracts, inventory, quality_jobs, sales_reports
+from shelfwise.plans import audit, dimension_jobs, extracts, inventory, quality_jobs, sales_reports, staging_gate
 
 JOBS = {
     "monthly_region_net_revenue_profit": sales_reports.monthly_region_net_revenue_profit,
@@ -30,6 +30,7 @@ JOBS = {
     "cross_field_checks": quality_jobs.cross_field_checks,
     "validate_customer_emails": quality_jobs.validate_customer_emails,
     "standardize_customer_phones": quality_jobs.standardize_customer_phones,
+    "gate_staged_batches": staging_gate.gate_staged_batches,
     "handle_customer_nulls": quality_jobs.handle_customer_nulls,
     "deduplicate_customers": quality_jobs.deduplicate_customers,
     "mark_invalid_customers": quality_jobs.mark_invalid_customers,
