@@ -4,6 +4,9 @@ Row fingerprints are the md5 of a delimited rendering in which NULL is marked,
 so NULL and the empty string differ and the columns cannot run together. The
 checksum of a side is the sum of the first 60 bits of its fingerprints, which
 does not depend on row order or partitioning.
+
+Two tables are compared by the checksums of parts of their keys first. Parts that
+differ are divided once more, and only rows of parts that still differ are joined.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NULL_MARK = "\\N"
+PARTS = 4096
 
 
 def row_fingerprint(cols: list[str]) -> Column:
@@ -25,6 +29,32 @@ def checksum(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count"), F.sum(part).alias("checksum"))
 
 
+def _part(key: str, level: int) -> Column:
+    """Which of ``PARTS`` parts a key falls in; each level divides anew."""
+    return F.pmod(F.xxhash64(F.lit(level), key), F.lit(PARTS))
+
+
+def _differing_parts(left: DataFrame, right: DataFrame, parts: list[str]) -> DataFrame:
+    """The parts whose rows don't have the same count and checksum on both sides."""
+    number = F.conv(F.substring("fingerprint", 1, 15), 16, 10).cast("decimal(38,0)")
+    a, b = (side.groupBy(*parts).agg(F.count(F.lit(1)).alias(f"{x}_rows"), F.sum(number).alias(f"{x}_sum")) for x, side in (("l", left), ("r", right)))
+    same = (F.col("l_rows") == F.col("r_rows")) & (F.col("l_sum") == F.col("r_sum"))
+    return a.join(b, parts, "full_outer").where(~F.coalesce(same, F.lit(False))).select(*parts)
+
+
+def compare_tables(left: DataFrame, right: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """The result of ``compare_by_key``, without joining the rows of parts that are equal.
+
+    Equal tables cost one aggregation each. ``PARTS`` bounds the first comparison, whose differing
+    parts are broadcast.
+    """
+    sides = [side.select(key, *cols, row_fingerprint([key, *cols]).alias("fingerprint"), _part(key, 0).alias("part"), _part(key, 1).alias("section")) for side in (left, right)]
+    parts = F.broadcast(_differing_parts(*sides, ["part"]))
+    sides = [side.join(parts, "part", "left_semi") for side in sides]
+    sections = _differing_parts(*sides, ["part", "section"])
+    return compare_by_key(*[side.join(sections, ["part", "section"], "left_semi") for side in sides], key, cols)
+
+
 def compare_by_key(left: DataFrame, right: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """One row per key that differs: 'missing' (left only), 'extra' (right only) or 'changed'."""
     fp_l = left.select(key, row_fingerprint(cols).alias("fl"), *[F.col(c).alias(f"l_{c}") for c in cols])
@@ -41,17 +71,17 @@ def compare_by_key(left: DataFrame, right: DataFrame, key: str, cols: list[str])
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, distinct non-NULL values, minimum and maximum rendered as text.
 
-    One pass computes every column's figures; the wide result row is then turned
-    into one row per column.
+    Distinct values are counted from (column, value) rows, which each task reduces
+    before they are shuffled; everything else comes from one plain aggregate.
     """
     aggs = []
     for i, c in enumerate(df.columns):
         col = F.col(c)
-        aggs += [F.count_if(col.isNull()).alias(f"n{i}"), F.count_distinct(col).alias(f"d{i}"),
-                 F.min(col).cast("string").alias(f"lo{i}"), F.max(col).cast("string").alias(f"hi{i}")]
+        aggs += [F.count_if(col.isNull()).alias(f"n{i}"), F.min(col).cast("string").alias(f"lo{i}"), F.max(col).cast("string").alias(f"hi{i}")]
     wide = df.agg(F.count(F.lit(1)).alias("rows"), *aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count"),
-                              F.col(f"d{i}").alias("distinct_count"), F.col(f"lo{i}").alias("min_value"),
-                              F.col(f"hi{i}").alias("max_value")) for i, c in enumerate(df.columns)])
-    return wide.select(F.col("rows").alias("row_count"), F.inline(rows)).select(
-        "column_name", "row_count", "null_count", "distinct_count", "min_value", "max_value")
+    rows = F.array(*[F.struct(F.lit(i).alias("column"), F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count"),
+                              F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value")) for i, c in enumerate(df.columns)])
+    values = F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).cast("string").alias("value")) for i, c in enumerate(df.columns)])
+    distinct = df.select(F.inline(values)).distinct().groupBy("column").agg(F.count("value").alias("distinct_count"))
+    return (wide.select(F.col("rows").alias("row_count"), F.inline(rows)).join(F.broadcast(distinct), "column", "left")
+            .select("column_name", "row_count", "null_count", F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"), "min_value", "max_value"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import money
 from shelfwise.functions.dates import floor_seconds_between
 from shelfwise.operators.dedup import latest_per_key
-from shelfwise.operators.reconcile import checksum, compare_by_key, profile_columns
+from shelfwise.operators.reconcile import checksum, compare_tables, profile_columns
 from shelfwise.plans import calendar as cal
 from shelfwise.plans.extracts import catch_up_pos_extract
 from shelfwise.session import new_run_dir
@@ -110,5 +110,5 @@ def reconcile_incremental_sales(spark: SparkSession, tables_dir: str) -> DataFra
     report = (checksum(left, POS_SALES_COLUMNS).withColumn("side", F.lit("source"))
               .unionByName(checksum(right, POS_SALES_COLUMNS).withColumn("side", F.lit("nightly_extracts"))))
     wh.write(report, "reconcile_report", batch)
-    wh.write(compare_by_key(left, right, "transaction_id", cols), "reconcile_differences", batch)
+    wh.write(compare_tables(left, right, "transaction_id", cols), "reconcile_differences", batch)
     return wh.read("reconcile_differences")

@@ -25,9 +25,18 @@ from shelfwise.sources.tables import INVENTORY_COLUMNS, POS_SALES_COLUMNS, Sourc
 INVENTORY_COUNTS = ["quantity_on_hand", "quantity_on_order", "reorder_point"]
 
 
-def pos_rows_since(sales: DataFrame, since: dt.datetime, as_of: dt.datetime) -> DataFrame:
-    """Rows landed by ``as_of`` with a sale time strictly after ``since``; repeats are kept."""
-    return sales.where((F.col("recorded_at") <= ts(as_of)) & (F.col("transaction_date") > ts(since)))
+def pos_rows_since(sales: DataFrame, since: dt.datetime, as_of: dt.datetime,
+                   look_back: dt.timedelta | None = None, last_extract: dt.datetime | None = None) -> DataFrame:
+    """Rows landed by ``as_of`` with a sale time strictly after ``since``; repeats are kept.
+
+    ``look_back`` also takes sales from so long before ``since`` that landed late. Those that landed by
+    ``last_extract``, when the extract before ended, have had their turn and are left out.
+    """
+    landed = F.col("recorded_at") <= ts(as_of)
+    if look_back is not None:
+        since -= look_back
+        landed = landed & (F.col("recorded_at") > ts(last_extract)) if last_extract else landed
+    return sales.where(landed & (F.col("transaction_date") > ts(since)))
 
 
 def log_extract(wh: Warehouse, source: str, as_of: dt.datetime, rows: int, status: str = "Success") -> None:
@@ -85,8 +94,8 @@ class NightlyPosExtract:
 
     TABLE = "pos_nightly_staging"
 
-    def __init__(self, wh: Warehouse, sales: DataFrame, floor: dt.datetime = cal.WATERMARK_FLOOR):
-        self.wh = wh
+    def __init__(self, wh: Warehouse, sales: DataFrame, floor: dt.datetime = cal.WATERMARK_FLOOR, look_back: dt.timedelta | None = None):
+        self.wh, self.look_back = wh, look_back
         self.sales = sales.select(*POS_SALES_COLUMNS, "recorded_at")
         self.floor = floor
 
@@ -99,7 +108,9 @@ class NightlyPosExtract:
 
     def run_night(self, night: dt.datetime) -> None:
         since = self.watermark_before(night)
-        rows = pos_rows_since(self.sales, since, night).select(*POS_SALES_COLUMNS, ts(night).alias("extract_date"))
+        before = self.wh.latest_batch_info(self.TABLE, before=batch_id(night))
+        last = dt.datetime.strptime(before["batch_id"], "%Y%m%dT%H%M%S") if before else None
+        rows = pos_rows_since(self.sales, since, night, self.look_back, last).select(*POS_SALES_COLUMNS, ts(night).alias("extract_date"))
         obs = Observation(f"night{batch_id(night)}")
         path = f"{self.wh.root}/{self.TABLE}/batch={batch_id(night)}/attempt={dt.datetime.now():%H%M%S%f}"
         rows.observe(obs, F.count(F.lit(1)).alias("n"), F.max("transaction_date").alias("mx")).write.parquet(path)

@@ -39,3 +39,11 @@ def test_row_at_watermark_is_not_extracted(spark):
     sales = spark.createDataFrame(ROWS, SALES)
     got = {r["transaction_id"] for r in pos_rows_since(sales, d(2024, 1, 1, 20), d(2024, 2, 1)).collect()}
     assert got == {"d", "e", "f"}
+
+
+def test_look_back_stages_late_sales_once(spark, warehouse):
+    """With a look-back of two days, the sale that landed late is staged on its night, and nothing is staged twice."""
+    sales = spark.createDataFrame(ROWS, SALES)
+    NightlyPosExtract(warehouse, sales, look_back=dt.timedelta(days=2)).run(NIGHTS)
+    staged = sorted((r["transaction_id"], r["extract_date"]) for r in NightlyPosExtract(warehouse, sales).staged().collect())
+    assert staged == [("a", NIGHTS[0]), ("b", NIGHTS[0]), ("c", NIGHTS[1]), ("d", NIGHTS[4]), ("d", NIGHTS[4]), ("e", NIGHTS[4]), ("f", NIGHTS[4])]

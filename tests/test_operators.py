@@ -10,7 +10,7 @@ from shelfwise.operators.dedup import latest_per_key, top_k_per_group
 from shelfwise.operators.history import validate_scd2
 from shelfwise.operators.keys import assign_keys
 from shelfwise.operators.quality import ConstraintViolation, duplicate_keys, orphans, require_unique
-from shelfwise.operators.reconcile import compare_by_key, profile_columns
+from shelfwise.operators.reconcile import compare_by_key, compare_tables, profile_columns
 from shelfwise.operators.watermarks import advance_watermarks, seed_state
 
 
@@ -153,3 +153,14 @@ def test_later_batch_replaces_its_partitions(spark, warehouse):
     warehouse.write(second, "t", "b2", partition_by=["d"])
     got = sorted((r["d"].day, r["v"]) for r in warehouse.read_replacing("t", "d").collect())
     assert got == [(1, 1), (2, 20), (3, 30)]
+
+
+def test_tables_compared_by_checksums_differ_where_their_rows_do(spark):
+    rows = [(str(i), i % 7 if i % 5 else None, "x") for i in range(3000)]
+    other = [r for r in rows if r[0] != "17"] + [("new", 1, "x")]
+    other[100] = (other[100][0], 99, "x")
+    left, right = (spark.createDataFrame(x, "id string, a int, b string") for x in (rows, other))
+    assert compare_tables(left, left, "id", ["a", "b"]).count() == 0
+    found = sorted(tuple(r) for r in compare_tables(left, right, "id", ["a", "b"]).collect())
+    assert found == sorted(tuple(r) for r in compare_by_key(left, right, "id", ["a", "b"]).collect()) == [("101", "changed"), ("17", "missing"), ("new", "extra")]
+    assert compare_tables(left.limit(0), right, "id", ["a", "b"]).where("status = 'extra'").count() == len(other)

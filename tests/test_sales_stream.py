@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import instant_wall_clock, wall_clock_instant
+from shelfwise.plans.restatement import restate_sales
 from shelfwise.plans.sales import merge_reason, resolve_keys, sales_run_dims, with_metrics
 from shelfwise.session import new_run_dir
 from shelfwise.sinks.warehouse import Warehouse
@@ -88,6 +89,37 @@ def test_a_day_in_one_file_or_in_five_gives_the_same_facts(spark, sales, dims):
     assert five.facts() == want
 
 
+def test_restating_follows_the_latest_rows_once(spark, sales, dims):
+    """Every loaded sale ends as its latest row says, totals change by the changes, and a second run finds nothing."""
+    stream = Stream(spark, dims)
+    stream.land(sales)
+    jobs.close_windows(spark, stream.landing, dt.datetime(2024, 5, 1))
+    stream.run()
+    before = stream.facts()
+    # Made up for the test: later rows that correct some loaded sales and void others.
+    later = sales.where(F.col("transaction_id").isin(sorted(before)[:40])).dropDuplicates(["transaction_id"]).withColumns({
+        "recorded_at": F.lit("2024-05-02 00:00:00").cast("timestamp_ntz"), "quantity": F.when(F.col("quantity") % 2 == 0, -1).otherwise(F.col("quantity") + 1),
+        "total_amount": F.lit(5).cast("decimal(18,2)")})
+    rows = sales.unionByName(later)
+    wh = Warehouse(spark, stream.root)
+    changes = {r["transaction_id"]: r for r in restate_sales(wh, rows, dt.datetime(2024, 5, 3), "fact_sales_stream").collect()}
+    latest = {}
+    for r in rows.collect():
+        if r["transaction_id"] not in latest or r["recorded_at"] > latest[r["transaction_id"]]["recorded_at"]:
+            latest[r["transaction_id"]] = r
+    want = {}
+    for key, (window, *_) in before.items():
+        r = latest[key]
+        want[key] = (window, r["quantity"], r["unit_price"], r["total_amount"]) if r["quantity"] > 0 and r["unit_price"] > 0 else (window, 0, 0, 0)
+    after = stream.facts()
+    assert after == want and set(changes) == {k for k in before if before[k] != want[k]}
+    assert {r["status"] for r in changes.values()} == {"corrected", "voided"}
+    assert sum(x[3] for x in after.values()) - sum(x[3] for x in before.values()) == sum(r["net_revenue_change"] for r in changes.values())
+    assert restate_sales(Warehouse(spark, stream.root), rows, dt.datetime(2024, 5, 4), "fact_sales_stream").count() == 0
+    facts = Warehouse(spark, stream.root).read("fact_sales_stream")
+    assert facts.where("gross_profit <> revenue - cost or revenue <> quantity * unit_price").count() == 0
+
+
 def test_wall_clock_instants_do_not_depend_on_the_session_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
