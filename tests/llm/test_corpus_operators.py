@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfwise.llm import segmentations, simple8b
-from shelfwise.llm.decontamination import contaminated_documents
+from shelfwise.llm.decontamination import contaminated_documents, unsearchable
 from shelfwise.llm.languages import fit_languages, with_language
 from shelfwise.llm.lattice import load_vocabulary
 from shelfwise.llm.licenses import license_notices
@@ -257,6 +257,34 @@ def test_license_notices_are_matched_from_their_own_first_word(spark):
     assert [tuple(r) for r in found] == [(0, "CC-BY-4.0", 4, 9, 1.0), (1, "MIT", 4, 9, 1.0)]
 
 
+def test_every_stage_keeps_columns_of_any_name_and_odd_rows(spark, tiny, tmp_path):
+    """Columns named like those that operators add come out as they went in; null and empty texts go with the first stage."""
+    names = ["score", "lang_pred", "rejected", "chunk", "starts", "ends", "n_removed", "words", "kept_id", "others", "has_letter"]
+    given = spark.read.parquet(f"{tiny}/documents.parquet").drop("n_chars", "source")
+    docs = given.union(spark.sql("SELECT -1L, CAST(NULL AS STRING), 'en' UNION ALL SELECT -2L, '', 'en' UNION ALL SELECT -3L, ' 1 ', NULL")).select("*", *[F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in names])
+    sizes = [docs.count()]
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, tiny).write.parquet(str(tmp_path / name))
+        found = spark.read.parquet(str(tmp_path / name))
+        assert found.columns == docs.columns, name
+        wrong = " or ".join(f"`{n}` is null or `{n}` <> concat('{n} ', doc_id)" for n in names)
+        assert found.where(wrong).count() == 0, name
+        assert stage(spark, docs.limit(0), tiny).count() == 0, name
+        docs = found
+        sizes.append(docs.count())
+        assert docs.where("doc_id < 0").count() == 0
+    assert sizes == sorted(sizes, reverse=True) and sizes[-1] > 0.7 * sizes[0]
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, tiny)
+    assert pieces.select("doc_id").distinct().count() == sizes[-1]
+
+
+def test_very_short_benchmark_items_match_nothing(spark):
+    items = ["Paris", "What is it?", "What is 12 * 7 + 3?"]
+    assert leaks(spark, ["Paris is what it is. What is it all about?", "So what is 12 * 7 + 3? Well"], items) == {(1, 2)}
+    table = spark.createDataFrame(list(enumerate([*items, None])), "item_id long, text string")
+    assert sorted(r["item_id"] for r in unsearchable(table).collect()) == [0, 1, 3]
+
+
 def test_empty_tables_give_empty_results(spark, vocabulary):
     none = spark.createDataFrame([], "doc_id long, text string")
     for found in (remove_repeated_windows(none), remove_shared_passages(none), near_duplicate_groups(none), with_quality(none), license_notices(none), segmentations.with_segmentations(none, vocabulary)):
