@@ -24,21 +24,37 @@ from shelfwise.session import new_run_dir
 NEAR_PERCENT = 80
 
 
+def _apart(docs: DataFrame, *needed: str) -> DataFrame:
+    """``docs`` with the ``needed`` columns as they are and the others as one, ``others``, that no stage's own columns meet."""
+    # A struct needs a field; doc_id is always among the needed columns, so its name is free.
+    return docs.select(*needed, F.struct(F.lit(0).alias("doc_id"), *[c for c in docs.columns if c not in needed]).alias("others"))
+
+
+def _together(docs: DataFrame, columns: list[str], *needed: str) -> DataFrame:
+    """The ``columns`` that ``_apart`` was given."""
+    return docs.select(*[F.col(c) if c in needed else F.col("others")[c].alias(c) for c in columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents in no known language: those without letters, and those far from all labelled ones."""
-    return with_language(docs, fit_languages(docs)).where(~F.col("rejected")).select(docs.columns)
+    found = with_language(_apart(docs, "doc_id", "text"), fit_languages(docs.select("doc_id", "text", "lang")))
+    return _together(found.where(~F.col("rejected")), docs.columns, "doc_id", "text")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     kept = near_duplicate_groups(docs, NEAR_PERCENT).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    rows = _apart(docs, "doc_id", "text")
+    return _together(rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi"), docs.columns, "doc_id", "text")
 
 
 def one_copy_of_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut later copies of long passages out of texts; drop documents of which nothing stays."""
-    cut = remove_shared_passages(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    needed = [c for c in ("doc_id", "text", "n_chars") if c in docs.columns]
+    cut = remove_shared_passages(_apart(docs, *needed)).where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    if "n_chars" in needed:
+        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return _together(cut, docs.columns, *needed)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
