@@ -55,6 +55,7 @@ ORACLE_FILES: dict[str, list[str]] = {
                          "low_stock_latest.sql"],
     "mark_invalid_customers": ["customer_rule_failures_cte.sql", "customer_rule_marks.sql"],
     "dq_issue_log": ["customer_rule_failures_cte.sql", "customer_issue_log.sql"],
+    "sales_below_list_price": ["sales_facts_cte.sql", "sales_below_list_price.sql"],
     "gate_staged_batches": ["staging_rule_failures.sql"],
     "nightly_pos_extract_replay": ["nightly_marks_cte.sql", "nightly_pos_staging.sql"],
 }

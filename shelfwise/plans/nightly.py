@@ -37,7 +37,7 @@ from shelfwise.plans.dimensions import DimensionLoader, supplier_candidates
 from shelfwise.plans.extracts import SEED_MARKS, convert_inventory, last_extract_times, log_extract
 from shelfwise.plans.inventory import build_inventory_facts, stock_totals
 from shelfwise.plans.orders import parse_orders
-from shelfwise.plans.sales import NULL_CUSTOMER_SPREAD, UNKNOWN_CUSTOMER, Dimensions, merge_sales, read_facts
+from shelfwise.plans.sales import NULL_CUSTOMER_SPREAD, UNKNOWN_CUSTOMER, Dimensions, loaded_dimensions, merge_sales, read_facts
 from shelfwise.plans.summaries import refresh_sales_summaries
 from shelfwise.session import new_run_dir
 from shelfwise.sinks.warehouse import Warehouse, batch_id
@@ -156,8 +156,7 @@ class NightlyLoad:
         return self.wh.batches("dim_store")[-1]["row_count"]
 
     def dims(self) -> Dimensions:
-        date, store, product, customer = (self.wh.read(f"dim_{x}", latest_only=True) for x in ("date", "store", "product", "customer"))
-        return Dimensions(date, store, product, customer, store_rows=self.wh.batches("dim_store")[-1]["row_count"])
+        return loaded_dimensions(self.wh)
 
     def load_sales(self) -> int:
         return merge_sales(self.wh, self.wh.read_batch("pos_staging", self.batch), self.dims(), self.as_of)["facts"]

@@ -249,3 +249,23 @@ class SalesRun:
     def rejects(self) -> DataFrame:
         self.facts()
         return self.wh.read("sales_rejects")
+
+
+def loaded_dimensions(wh: Warehouse) -> Dimensions:
+    """The latest snapshots of the dimensions in a warehouse."""
+    date, store, product, customer = (wh.read(f"dim_{x}", latest_only=True) for x in ("date", "store", "product", "customer"))
+    return Dimensions(date, store, product, customer, store_rows=wh.batches("dim_store")[-1]["row_count"])
+
+
+class LoadedSales:
+    """The dimensions and sales facts that a warehouse holds; reports take it in place of a ``SalesRun``."""
+
+    def __init__(self, wh: Warehouse):
+        self.wh = wh
+        self.dims = loaded_dimensions(wh)
+
+    def facts(self) -> DataFrame:
+        return read_facts(self.wh)
+
+    def rejects(self) -> DataFrame:
+        return self.wh.read("sales_rejects")

@@ -1,7 +1,8 @@
 """Reports over the sales facts: summaries, rankings, profiles and approximate statistics.
 
-Each report takes a folder of raw source tables, builds the dimensions and facts
-it needs into a fresh warehouse on shared storage, and aggregates them. All
+Each report reads the loaded warehouse that the session setting
+``spark.shelfwise.reports.warehouse`` names. Without it, the report loads dimensions and
+facts from the given folder of raw tables into a fresh warehouse on shared storage first. All
 aggregations are partial (map-side) first, so a store holding a large share of
 sales does not become one hot task; store and date dimensions are broadcast
 because their size is fixed.
@@ -9,7 +10,7 @@ because their size is fixed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import money
@@ -17,9 +18,10 @@ from shelfwise.functions.dates import day, month_label, ts
 from shelfwise.operators.dedup import top_k_per_group
 from shelfwise.operators.lookups import bounded_broadcast
 from shelfwise.plans import calendar as cal
-from shelfwise.plans.sales import SalesRun, merge_sales, read_facts, transform_sales
-from shelfwise.session import new_run_dir
+from shelfwise.plans.sales import LoadedSales, SalesRun, merge_sales, read_facts, transform_sales
+from shelfwise.session import LOADED_CONF, new_run_dir
 from shelfwise.sinks.warehouse import Warehouse, batch_id
+from shelfwise.sources.tables import Sources
 
 # Sketch size for approximate distinct counts: 2^14 buckets (~0.8% relative error),
 # and exact coupon counting while a group is small.
@@ -32,7 +34,13 @@ def sales_run(spark: SparkSession, tables_dir: str, name: str) -> SalesRun:
     return SalesRun(spark, tables_dir, Warehouse(spark, new_run_dir(spark, name), fresh=True))
 
 
-def _stores(run: SalesRun) -> DataFrame:
+def loaded_sales(spark: SparkSession, tables_dir: str, name: str) -> SalesRun | LoadedSales:
+    """What a report reads: the loaded warehouse that the session names, else one loaded from the landed tables."""
+    loaded = spark.conf.get(LOADED_CONF, None)
+    return LoadedSales(Warehouse(spark, loaded)) if loaded else sales_run(spark, tables_dir, name)
+
+
+def _stores(run: SalesRun | LoadedSales) -> DataFrame:
     return bounded_broadcast(run.dims.store.select("store_key", "store_id", "region"), known_rows=run.dims.store_rows)
 
 
@@ -47,7 +55,7 @@ def monthly_region_report(facts: DataFrame, stores: DataFrame) -> DataFrame:
 
 def monthly_region_net_revenue_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship report: loads dimensions and facts from the raw tables, then reports by month and region."""
-    run = sales_run(spark, tables_dir, "monthly-region")
+    run = loaded_sales(spark, tables_dir, "monthly-region")
     return monthly_region_report(run.facts(), _stores(run))
 
 
@@ -65,7 +73,7 @@ def day_store_summary(facts: DataFrame, stores: DataFrame) -> DataFrame:
 
 def sales_summary_day_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sales summary per store, written to the summary table (replacing the loaded dates)."""
-    run = sales_run(spark, tables_dir, "summary-day-store")
+    run = loaded_sales(spark, tables_dir, "summary-day-store")
     summary = day_store_summary(run.facts(), _stores(run))
     run.wh.write(summary, "sales_summary_day_store", batch_id(cal.QUARTER_LOAD), partition_by=["sale_date"])
     return run.wh.read_replacing("sales_summary_day_store", "sale_date").select(summary.columns)
@@ -87,7 +95,7 @@ def month_category_summary(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def sales_summary_month_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = sales_run(spark, tables_dir, "summary-month-category")
+    run = loaded_sales(spark, tables_dir, "summary-month-category")
     return month_category_summary(run.facts(), run.dims.product)
 
 
@@ -105,14 +113,14 @@ def year_region_rollup(sales: DataFrame) -> DataFrame:
 
 
 def sales_summary_year_region_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = sales_run(spark, tables_dir, "summary-year-region")
+    run = loaded_sales(spark, tables_dir, "summary-year-region")
     sales = run.facts().join(_stores(run), "store_key")
     return year_region_rollup(sales.select(F.year("transaction_date").alias("year"), "region", F.lit(1).alias("transactions"), "net_revenue"))
 
 
 def top_products_per_store(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The best-selling products of each store by net revenue (ties by product id)."""
-    run = sales_run(spark, tables_dir, "top-products")
+    run = loaded_sales(spark, tables_dir, "top-products")
     per_product = (run.facts().groupBy("store_key", "product_key")
                    .agg(money.to_money(F.sum("net_revenue")).alias("net_revenue"),
                         F.sum("quantity").cast("bigint").alias("units")))
@@ -125,7 +133,7 @@ def top_products_per_store(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 def customer_purchase_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per known customer: purchases, units, net revenue, first and last purchase, stores and current tier."""
-    run = sales_run(spark, tables_dir, "customer-profile")
+    run = loaded_sales(spark, tables_dir, "customer-profile")
     versions = run.dims.customer.select("customer_key", "customer_id")
     per_key = (run.facts().where(F.col("customer_key") != -1)
                .groupBy("customer_key", "store_key")
@@ -143,7 +151,7 @@ def customer_purchase_profile(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_distinct_customers_store_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct known customers per store and month, from mergeable sketches."""
-    run = sales_run(spark, tables_dir, "approx-customers")
+    run = loaded_sales(spark, tables_dir, "approx-customers")
     known = run.facts().where(F.col("customer_key") != -1)
     return (known.join(_stores(run), "store_key")
             .groupBy("store_id", month_label(F.col("transaction_date")).alias("month"))
@@ -152,7 +160,7 @@ def approx_distinct_customers_store_month(spark: SparkSession, tables_dir: str)
 
 def approx_net_revenue_quantiles_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of line net revenue per store (actual line values)."""
-    run = sales_run(spark, tables_dir, "approx-quantiles")
+    run = loaded_sales(spark, tables_dir, "approx-quantiles")
     q = F.percentile_approx("net_revenue", [0.5, 0.9], QUANTILE_ACCURACY)
     return (run.facts().join(_stores(run), "store_key").groupBy("store_id")
             .agg(F.count(F.lit(1)).alias("lines"), q.alias("q"))
@@ -161,7 +169,7 @@ def approx_net_revenue_quantiles_store(spark: SparkSession, tables_dir: str) ->
 
 def holiday_sales_uplift(spark: SparkSession, tables_dir: str, start=cal.SALES_START, end=cal.SALES_END) -> DataFrame:
     """Each store's mean daily net revenue on holidays against other days of the span (no-sale days count as 0)."""
-    run = sales_run(spark, tables_dir, "holiday-uplift")
+    run = loaded_sales(spark, tables_dir, "holiday-uplift")
     days = run.dims.date.where((F.col("date") >= day(start)) & (F.col("date") <= day(end)))
     n = days.agg(F.count_if("is_holiday").alias("h"), F.count_if(~F.col("is_holiday")).alias("o")).first()
     holiday_days, other_days = int(n["h"]), int(n["o"])
@@ -179,9 +187,39 @@ def holiday_sales_uplift(spark: SparkSession, tables_dir: str, start=cal.SALES_S
                           .otherwise(F.col("holiday_avg_net") / F.col("other_avg_net")))
 
 
+def list_price_history(catalog: DataFrame) -> DataFrame:
+    """Each list price of a product, from when it was set until the next one (NULL for the last)."""
+    prices = catalog.select("product_id", "updated_at", F.col("unit_price").alias("list_price")).dropDuplicates(["product_id", "updated_at"])
+    following = F.lead("updated_at").over(Window.partitionBy("product_id").orderBy("updated_at"))
+    return prices.select("product_id", "list_price", F.col("updated_at").alias("valid_from"), following.alias("valid_to"))
+
+
+def below_list_price(facts: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:
+    """Per month and category: sales with and without a list price, and how far the former fell below it."""
+    sold = facts.join(products.select("product_key", "product_id", "category"), "product_key")
+    at = F.col("transaction_date")
+    in_force = (sold["product_id"] == history["product_id"]) & (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    listed = F.col("list_price").isNotNull()
+    total = lambda amount: money.money_sum(F.when(listed, amount))
+    return (sold.join(history, in_force, "left").groupBy(month_label(at).alias("month"), "category")
+            .agg(F.count_if(listed).alias("listed_sales"), F.count_if(~listed).alias("unlisted_sales"),
+                 total(F.col("quantity") * F.col("list_price")).alias("list_value"), total(F.col("revenue")).alias("revenue"), total(F.col("net_revenue")).alias("net_revenue"))
+            .withColumn("markdown", money.to_money(F.col("list_value") - F.col("revenue"))))
+
+
+def sales_below_list_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far sales fell below the list price in force when they were made.
+
+    The product dimension keeps only the latest price, so past ones are stored as a history beside it.
+    """
+    run = loaded_sales(spark, tables_dir, "below-list-price")
+    run.wh.write(list_price_history(Sources(spark, tables_dir).product_catalog), "product_list_prices", batch_id(cal.QUARTER_LOAD))
+    return below_list_price(run.facts(), run.dims.product, run.wh.read("product_list_prices", latest_only=True))
+
+
 def sales_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales rejected by the fact load per reason and sale day, with their gross amount."""
-    run = sales_run(spark, tables_dir, "reject-summary")
+    run = loaded_sales(spark, tables_dir, "reject-summary")
     return (run.rejects().groupBy("reject_reason", F.to_date("transaction_date").alias("sale_date"))
             .agg(F.count(F.lit(1)).alias("rejected_rows"),
                  money.money_sum(F.col("quantity") * F.col("unit_price")).alias("gross_amount")))

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.shelfwise.warehouse.dir"
+#: Root of a loaded warehouse that sales reports read instead of loading the landed tables themselves.
+LOADED_CONF = "spark.shelfwise.reports.warehouse"
 
 # Settings every job relies on: runtime re-planning with skew splitting, exact
 # UTC rendering of zone-free timestamps, and no web UI.

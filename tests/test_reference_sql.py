@@ -30,6 +30,7 @@ JOBS = {
     "cross_field_checks": quality_jobs.cross_field_checks,
     "validate_customer_emails": quality_jobs.validate_customer_emails,
     "standardize_customer_phones": quality_jobs.standardize_customer_phones,
+    "sales_below_list_price": sales_reports.sales_below_list_price,
     "gate_staged_batches": staging_gate.gate_staged_batches,
     "handle_customer_nulls": quality_jobs.handle_customer_nulls,
     "deduplicate_customers": quality_jobs.deduplicate_customers,
