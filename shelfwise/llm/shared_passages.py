@@ -2,22 +2,28 @@
 
 Of all suffixes only those stay that begin at a minimiser: a word whose next
 ``GRAM`` words hash lowest among ``SPREAD`` neighbours. The choice depends on
-the words alone, so two copies of a passage keep the same suffixes. Suffixes are
-sorted by their first words (by hash: only equality matters) and compared with
-their neighbours. Where neighbours agree, the match is extended to the left and
-right, up to the whole passage. Every passage of ``PASSAGE_WORDS`` or more words
-with a second copy is found, whole.
+the words alone, so two copies of a passage keep the same suffixes. Spark sorts
+the suffixes of the whole corpus by their first ``SUFFIX_WORDS`` words, and each
+is compared with its neighbours, word for word. Where neighbours agree, the match
+is extended to the left and right, up to the whole passage: a suffix can share more
+words before it with one further off than with its neighbour, so the extension
+looks up every passage around it among all others, by hash. Every passage of
+``PASSAGE_WORDS`` or more words with a second copy is found, whole.
 
 Null and empty texts, and those shorter than a passage, hold none and stay as
-they are. Equal rows are copies: one keeps its text. Extra columns stay, whatever
-their names, except ``starts``, ``ends``, ``n_removed`` and ``chunk``, which the
-result replaces. An empty table gives an empty result.
+they are. A very long text is read whole, in one task. Equal rows are copies: one
+keeps its text. Extra columns stay, whatever their names, except ``starts``,
+``ends``, ``n_removed`` and ``chunk``, which the result replaces. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
@@ -27,7 +33,8 @@ from shelfwise.llm.repeated_windows import covered, intervals
 from shelfwise.llm.words import Words, blocks, fits, windows
 
 PASSAGE_WORDS = 50
-GRAM, SPREAD = 8, 16
+GRAM, SPREAD = 8, 32
+#: Words that a passage still has from its first minimiser on.
 SUFFIX_WORDS = PASSAGE_WORDS - SPREAD + 1
 
 
@@ -49,19 +56,64 @@ def minimisers(words: Words) -> np.ndarray:
     return (sliding(least[::-1], SPREAD, np.maximum)[::-1] == grams) & fits(words, GRAM)
 
 
-def retained_suffixes(rows: pa.Table) -> np.ndarray:
-    return np.concatenate([windows(words, SUFFIX_WORDS, minimisers(words))[1] for _, words in blocks(rows["text"], fold=False)])
+def _heads(words: Words, at: np.ndarray) -> list[bytes]:
+    """The first words of the suffixes that begin at words ``at``, joined by one space."""
+    inside = np.zeros(len(words.data) + 1, np.int8)
+    inside[words.start] += 1
+    np.subtract.at(inside, words.end, 1)
+    inside = np.cumsum(inside, dtype=np.int8)[:-1] > 0
+    kept = inside | np.concatenate([[False], inside[:-1]])  # the words, and one space after each
+    place = np.concatenate([[0], np.cumsum(kept)])
+    joined = np.where(inside, words.data, 32)[kept].astype(np.uint8).tobytes()
+    return [joined[a:b] for a, b in zip(place[words.start[at]].tolist(), place[words.end[at + SUFFIX_WORDS - 1]].tolist())]
+
+
+def _retained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, words in blocks(batch["text"], fold=False):
+            at, hashes = windows(words, SUFFIX_WORDS, minimisers(words))
+            text = first + np.searchsorted(words.first, at, "right") - 1
+            yield pa.RecordBatch.from_pydict({"chunk": batch["chunk"].take(pa.array(text)), "suffix": pa.array(hashes.view(np.int64)), "head": pa.array(_heads(words, at), pa.binary())})
+
+
+def _like_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted suffixes, those whose head equals that of the one before or after.
+
+    The first and last of a partition have a neighbour elsewhere, so both stay: the
+    extension drops them if they match nothing.
+    """
+    before, held = None, True
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks()
+        heads = rows["head"]
+        same = np.asarray(pc.equal(heads[1:], heads[:-1]), bool)
+        like = np.concatenate([[held], same]) | np.concatenate([same, [False]])
+        yield from rows.slice(0, len(rows) - 1).filter(pa.array(like[:-1])).select(["chunk", "suffix"]).to_batches()
+        before, held = rows.slice(len(rows) - 1).to_batches()[0], like[-1]
+    if before is not None:
+        yield before.select(["chunk", "suffix"])
+
+
+def repeated_suffixes(rows: DataFrame) -> DataFrame:
+    """(chunk, suffix) of the retained suffixes of ``rows`` (chunk, text) that agree with a neighbour in sorted order.
+
+    A head that very many texts share is split over partitions by its chunks.
+    """
+    suffixes = rows.mapInArrow(_retained, "chunk long, suffix long, head binary")
+    ordered = suffixes.repartitionByRange("head", "chunk").sortWithinPartitions("head", "chunk")
+    return ordered.mapInArrow(_like_neighbours, "chunk long, suffix long")
 
 
 def _extensions(rows: pa.Table, repeated: pa.Table) -> np.ndarray:
     """Hashes of the passages that end or begin within reach of a repeated suffix."""
-    keys, marks = tallies.answers(repeated)
+    keys = np.unique(repeated["suffix"].to_numpy()).view(np.uint64)
     out = [np.zeros(0, np.uint64)]
     for _, words in blocks(rows["text"], fold=False) if len(keys) else ():
         at, hashes = windows(words, SUFFIX_WORDS, minimisers(words))
+        found = at[np.isin(hashes, keys)]
         near = np.zeros(len(words.hashes), bool)
         for back in range(SPREAD):
-            near[np.maximum(at[tallies.look_up(keys, marks, hashes) > 0] - back, 0)] = True
+            near[np.maximum(found - back, 0)] = True
         out.append(windows(words, PASSAGE_WORDS, near)[1])
     return np.concatenate(out)
 
@@ -109,8 +161,7 @@ def remove_shared_passages(docs: DataFrame) -> DataFrame:
         out = {name: rows[name] for name in rows.column_names if name != "chunk"} | {"text": pa.array(texts, pa.string())}
         return pa.table(out | {"starts": pa.array(starts, ints), "ends": pa.array(ends, ints), "n_removed": pa.array(removed, pa.int64())})
 
-    suffixes = tallies.repeated_keys(tallies.send_keys(chunks, retained_suffixes))
-    sent = chunks.rows.groupBy("chunk").cogroup(suffixes.groupBy("chunk")).applyInArrow(send, tallies.SENT)
+    sent = chunks.rows.groupBy("chunk").cogroup(repeated_suffixes(chunks.rows).groupBy("chunk")).applyInArrow(send, tallies.SENT)
     passages = tallies.repeated_keys(sent)
     positions = ArrayType(IntegerType())
     schema = StructType([*docs.schema.fields, StructField("starts", positions), StructField("ends", positions), StructField("n_removed", LongType())])

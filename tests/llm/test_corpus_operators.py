@@ -19,7 +19,7 @@ from shelfwise.llm.likelihood import marginals, score_documents
 from shelfwise.llm.near_duplicates import near_duplicate_groups
 from shelfwise.llm.quality_rules import with_quality
 from shelfwise.llm.repeated_windows import remove_repeated_windows
-from shelfwise.llm.shared_passages import remove_shared_passages
+from shelfwise.llm.shared_passages import SUFFIX_WORDS, remove_shared_passages, repeated_suffixes
 from shelfwise.llm.token_files import read_token_files, write_token_files
 from shelfwise.session import new_run_dir
 
@@ -88,6 +88,26 @@ def test_shared_passages_are_found_whole_and_one_copy_stays(docs, rows):
     assert {r["text"] for r in found if not r["starts"]} <= {r[1] for r in rows}
 
 
+def test_sorted_suffixes_are_compared_word_for_word(spark):
+    pick = random.Random(3)
+    words = [[f"v{pick.randrange(10**6)}" for _ in range(60)] for _ in range(40)]
+    texts = [(0, " ".join(w)) for w in words] + [(1, "\n ".join(words[5])), (1, "  ".join(["else", *words[9]]))]
+    rows = spark.createDataFrame(texts, "chunk long, text string").coalesce(1)
+    found = repeated_suffixes(rows).distinct().groupBy("suffix").count()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    assert found.where("count = 2").count() >= 2 and found.where("count = 1").count() <= 2 * int(partitions)
+    assert repeated_suffixes(rows.where(F.size(F.split("text", " ")) < SUFFIX_WORDS)).count() == 0
+
+
+def test_a_passage_is_found_though_its_sorted_neighbours_differ_before_it(spark):
+    pick = random.Random(5)
+    some = lambda n: [f"v{pick.randrange(10**6)}" for _ in range(n)]
+    left, right = some(30), some(30)
+    texts = [some(40) + (left if i in (0, 19) else some(30)) + right + some(40) for i in range(20)]
+    found = remove_shared_passages(spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["starts"], r["ends"]) for r in found if r["starts"]} == {0: ([40], [100]), 19: ([40], [100])}
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_near_duplicate_groups_match_all_pairs(docs, rows, percent):
     sets = {}
