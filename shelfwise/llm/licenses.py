@@ -6,10 +6,12 @@ the same order stays, and the gaps between them are aligned in the same way. The
 share of the template's words that found a partner is the coverage, so notices
 with words changed, added or left out are still found.
 
-Null and empty texts have no notices. Each copy of a notice is reported; where
-several templates, or one from several words on, match the same words, the match with
-the highest coverage is, and of equal ones that of the longest template. Extra columns are ignored, and an empty table gives an
-empty result.
+Null and empty texts have no notices; a very long text is searched whole, in one task.
+Each copy of a notice is reported. Where several templates, or one from several words
+on, match the same words, the match with the most partners is, less the template's words
+without one. That tells versions apart: a text with three conditions is not taken for the
+licence that has two of them, nor the other way round. Extra columns are ignored, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,21 +24,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.llm.license_texts import TEMPLATES
+
 COVERAGE = 0.8
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-#: Common notices by licence.
-TEMPLATES = (
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-)
 
 
 def words_of(text: str) -> list[str]:
@@ -82,14 +73,13 @@ def align(a: list[str], b: list[str], a_at: int = 0, b_at: int = 0) -> list[tupl
     return out + [(a_at + len(a) - k, b_at + len(b) - k) for k in range(tail, 0, -1)]
 
 
-def find_notices(text: str, templates: list[tuple[str, list[str]]]) -> list[tuple[str, int, int, float]]:
+def find_notices(text: str, templates: list[tuple[str, list[str], set[str]]]) -> list[tuple[str, int, int, float]]:
     """(licence, first word, word after the last, coverage) of each notice in ``text``, in order."""
     words = words_of(text)
     present, found = set(words), []
-    for name, template in templates:
-        wanted = set(template)
+    for name, template, wanted in templates:
         need = -int(-COVERAGE * len(template) // 1)
-        if sum(word in present for word in template) < need:
+        if len(wanted - present) > len(template) - need or sum(word in present for word in template) < need:
             continue
         reach = len(template) + len(template) // 4 + 1
         near = [i for i, word in enumerate(words) if word in wanted]
@@ -98,10 +88,10 @@ def find_notices(text: str, templates: list[tuple[str, list[str]]]) -> list[tupl
                 pairs = align(words[near[k] : near[k] + reach], template, near[k])
                 if len(pairs) >= need:
                     a, b = pairs[0][0], pairs[-1][0] + 1
-                    found.append((len(pairs) / len(template), len(template), a - b, -a, name))
+                    found.append((2 * len(pairs) - len(template), len(pairs) / len(template), a - b, -a, name))
     out: list[tuple[str, int, int, float]] = []
     taken = bytearray(len(words))
-    for coverage, _, less, a, name in sorted(found, reverse=True):
+    for _, coverage, less, a, name in sorted(found, reverse=True):
         a, b = -a, -a - less
         if not any(taken[a:b]):
             taken[a:b] = b"\1" * (b - a)
@@ -111,7 +101,7 @@ def find_notices(text: str, templates: list[tuple[str, list[str]]]) -> list[tupl
 
 def license_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
     """(doc_id, license, first_word, end_word, coverage) for each notice in ``docs`` (doc_id, text)."""
-    split = [(name, words_of(text)) for name, text in templates]
+    split = [(name, words_of(text), set(words_of(text))) for name, text in templates]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
