@@ -2,9 +2,10 @@
 
 Of all suffixes only those stay that begin at a minimiser: a word whose next
 ``GRAM`` words hash lowest among ``SPREAD`` neighbours. The choice depends on
-the words alone, so two copies of a passage keep the same suffixes. Spark sorts
-the suffixes of the whole corpus by their first ``SUFFIX_WORDS`` words, and each
-is compared with its neighbours, word for word. Where neighbours agree, the match
+the words alone, so two copies of a passage keep the same suffixes. Spark deals
+the suffixes of the whole corpus into parts, equal ones into the same, and sorts them
+by their first ``SUFFIX_WORDS`` words; each is compared with its neighbours, word for
+word. Where neighbours agree, the match
 is extended to the left and right, up to the whole passage: a suffix can share more
 words before it with one further off than with its neighbour, so the extension
 looks up every passage around it among all others, by hash. Every passage of
@@ -56,52 +57,40 @@ def minimisers(words: Words) -> np.ndarray:
     return (sliding(least[::-1], SPREAD, np.maximum)[::-1] == grams) & fits(words, GRAM)
 
 
-def _heads(words: Words, at: np.ndarray) -> list[bytes]:
-    """The first words of the suffixes that begin at words ``at``, joined by one space."""
-    inside = np.zeros(len(words.data) + 1, np.int8)
-    inside[words.start] += 1
-    np.subtract.at(inside, words.end, 1)
-    inside = np.cumsum(inside, dtype=np.int8)[:-1] > 0
-    kept = inside | np.concatenate([[False], inside[:-1]])  # the words, and one space after each
-    place = np.concatenate([[0], np.cumsum(kept)])
-    joined = np.where(inside, words.data, 32)[kept].astype(np.uint8).tobytes()
-    return [joined[a:b] for a, b in zip(place[words.start[at]].tolist(), place[words.end[at + SUFFIX_WORDS - 1]].tolist())]
-
-
-def _retained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, words in blocks(batch["text"], fold=False):
-            at, hashes = windows(words, SUFFIX_WORDS, minimisers(words))
-            text = first + np.searchsorted(words.first, at, "right") - 1
-            yield pa.RecordBatch.from_pydict({"chunk": batch["chunk"].take(pa.array(text)), "suffix": pa.array(hashes.view(np.int64)), "head": pa.array(_heads(words, at), pa.binary())})
+def _retained(rows: pa.Table) -> pa.Table:
+    """The distinct retained suffixes of a chunk: hash, first words joined by one space, whether it occurs twice there."""
+    hashes, heads = [np.zeros(0, np.uint64)], []
+    for _, words in blocks(rows["text"], fold=False):
+        at, found = windows(words, SUFFIX_WORDS, minimisers(words))
+        hashes.append(found)
+        text = words.data.tobytes()
+        heads += [b" ".join(text[a:b].split()) for a, b in zip(words.start[at].tolist(), words.end[at + SUFFIX_WORDS - 1].tolist())]
+    suffixes, first, counts = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
+    chunk = pa.repeat(rows["chunk"][0], len(suffixes))
+    return pa.table({"chunk": chunk, "suffix": suffixes.view(np.int64), "head": pa.array([heads[i] for i in first.tolist()], pa.binary()), "twice": counts > 1})
 
 
 def _like_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of sorted suffixes, those whose head equals that of the one before or after.
-
-    The first and last of a partition have a neighbour elsewhere, so both stay: the
-    extension drops them if they match nothing.
-    """
-    before, held = None, True
+    """Of sorted suffixes, those that occur twice in their chunk or whose head equals that of the one before or after."""
+    last, like_last = None, False
     for batch in filter(len, batches):
-        rows = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks()
-        heads = rows["head"]
-        same = np.asarray(pc.equal(heads[1:], heads[:-1]), bool)
-        like = np.concatenate([[held], same]) | np.concatenate([same, [False]])
+        rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+        same = np.asarray(pc.equal(rows["head"][1:], rows["head"][:-1]), bool)
+        like = np.asarray(rows["twice"], bool) | np.concatenate([[like_last], same]) | np.concatenate([same, [False]])
         yield from rows.slice(0, len(rows) - 1).filter(pa.array(like[:-1])).select(["chunk", "suffix"]).to_batches()
-        before, held = rows.slice(len(rows) - 1).to_batches()[0], like[-1]
-    if before is not None:
-        yield before.select(["chunk", "suffix"])
+        last, like_last = rows.slice(len(rows) - 1).to_batches()[0], bool(like[-1])
+    if like_last:
+        yield last.select(["chunk", "suffix"])
 
 
 def repeated_suffixes(rows: DataFrame) -> DataFrame:
     """(chunk, suffix) of the retained suffixes of ``rows`` (chunk, text) that agree with a neighbour in sorted order.
 
-    A head that very many texts share is split over partitions by its chunks.
+    Equal suffixes have equal hashes, so each part of the hash range is sorted on its
+    own. A suffix that very many texts share is one row for each chunk.
     """
-    suffixes = rows.mapInArrow(_retained, "chunk long, suffix long, head binary")
-    ordered = suffixes.repartitionByRange("head", "chunk").sortWithinPartitions("head", "chunk")
-    return ordered.mapInArrow(_like_neighbours, "chunk long, suffix long")
+    suffixes = rows.groupBy("chunk").applyInArrow(_retained, "chunk long, suffix long, head binary, twice boolean")
+    return suffixes.repartition("suffix").sortWithinPartitions("head").mapInArrow(_like_neighbours, "chunk long, suffix long")
 
 
 def _extensions(rows: pa.Table, repeated: pa.Table) -> np.ndarray:

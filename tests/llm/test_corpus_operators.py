@@ -92,10 +92,9 @@ def test_sorted_suffixes_are_compared_word_for_word(spark):
     pick = random.Random(3)
     words = [[f"v{pick.randrange(10**6)}" for _ in range(60)] for _ in range(40)]
     texts = [(0, " ".join(w)) for w in words] + [(1, "\n ".join(words[5])), (1, "  ".join(["else", *words[9]]))]
-    rows = spark.createDataFrame(texts, "chunk long, text string").coalesce(1)
-    found = repeated_suffixes(rows).distinct().groupBy("suffix").count()
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    assert found.where("count = 2").count() >= 2 and found.where("count = 1").count() <= 2 * int(partitions)
+    rows = spark.createDataFrame(texts, "chunk long, text string")
+    found = repeated_suffixes(rows).groupBy("suffix").agg(F.sort_array(F.collect_list("chunk"))).collect()
+    assert len(found) >= 2 and all(chunks == [0, 1] for _, chunks in found)
     assert repeated_suffixes(rows.where(F.size(F.split("text", " ")) < SUFFIX_WORDS)).count() == 0
 
 
