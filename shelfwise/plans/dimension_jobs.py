@@ -17,7 +17,7 @@ from shelfwise.operators.history import validate_scd2
 from shelfwise.plans import calendar as cal
 from shelfwise.plans.customers import changed_since, deduplicate, extract_of, incoming_customers
 from shelfwise.plans.dimensions import (DimensionLoader, classify_customers, effective_supplier_cost,
-                                        supplier_candidates, supplier_price_rises, tier_transitions, version_as_of)
+                                        latest_changes, supplier_candidates, supplier_price_rises, tier_transitions, version_as_of)
 from shelfwise.session import new_run_dir
 from shelfwise.sinks.warehouse import Warehouse
 from shelfwise.sources.tables import Sources
@@ -120,6 +120,11 @@ def loyalty_tier_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tier_transitions(_customer_dim(spark, tables_dir))
 
 
+def latest_customer_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The attributes that each customer's latest new version changed, with the old and the new value."""
+    return latest_changes(_customer_dim(spark, tables_dir))
+
+
 def customer_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One net change per customer from change tracking, with current values; deletes are kept."""
     src = Sources(spark, tables_dir)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import date_key, day, ts
 from shelfwise.operators.dedup import first_per_key, latest_per_key
+from shelfwise.operators.history import latest_expired_versions
 from shelfwise.operators.quality import ConstraintViolation, require_unique
-from shelfwise.operators.scd import any_differs, classify_changes, scd1_apply, scd2_apply
+from shelfwise.operators.scd import any_differs, classify_changes, differs, scd1_apply, scd2_apply
 from shelfwise.plans import calendar as cal
 from shelfwise.plans.customers import incoming_customers
 from shelfwise.sinks.warehouse import Warehouse, batch_id
@@ -248,3 +249,19 @@ def tier_transitions(dim: DataFrame) -> DataFrame:
                        F.col("loyalty_tier").alias("to_tier"), F.lag("customer_key").over(w).alias("prev_key"))
     return (pairs.where(F.col("prev_key").isNotNull() & ~F.col("from_tier").eqNullSafe(F.col("to_tier")))
             .groupBy("from_tier", "to_tier").agg(F.count(F.lit(1)).alias("transitions")))
+
+
+def latest_changes(dim: DataFrame) -> DataFrame:
+    """What each customer's latest new version changed: one row per tracked attribute, with both values.
+
+    The latest expired version is compared with the current one. Customers with a
+    single version have no row.
+    """
+    before = latest_expired_versions(dim, "customer_id").alias("before")
+    pairs = before.join(dim.where("is_current").alias("now"), F.col("before.customer_id") == F.col("now.customer_id"))
+    changes = F.array(*[
+        F.when(differs(F.col(f"before.{c}"), F.col(f"now.{c}")),
+               F.struct(F.lit(c).alias("attribute"), F.col(f"before.{c}").alias("old_value"), F.col(f"now.{c}").alias("new_value")))
+        for c in CUSTOMER_TRACKED])
+    return pairs.select("now.customer_id", F.col("before.end_date").alias("changed_at"),
+                        F.inline(F.array_compact(changes)))

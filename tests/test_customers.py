@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import cleansing as C
 from shelfwise.operators.history import validate_scd2
 from shelfwise.plans.dimensions import (CUSTOMER_ATTRIBUTES, classify_customers, customer_classified_night,
-                                        customer_scd2_night)
+                                        customer_scd2_night, latest_changes)
 
 NIGHTS = [dt.datetime(2024, 3, 29, 2), dt.datetime(2024, 3, 30, 2), dt.datetime(2024, 3, 31, 2)]
 SCHEMA = "customer_id string, " + ", ".join(
@@ -82,3 +82,12 @@ def test_cleansing_rules(spark):
     assert tuple(out[3]) == (None, True, None, True, None, None, None)
     assert tuple(out[4])[:2] == ("josé@example.com", False)
     assert tuple(out[4])[2:] == ("12", False, "4 Birch Rd, Unit 2", "CA", "00009")
+
+
+def test_latest_changes_compare_the_current_version_with_the_one_before(spark):
+    nights = [[customer("A"), customer("B"), customer("C")],
+              [customer("A", city="Peoria"), customer("B", loyalty_tier="Silver"), customer("C")],
+              [customer("A", city="Joliet", email="new@example.com"), customer("B", loyalty_tier="Silver"), customer("C")]]
+    found = {tuple(r) for r in latest_changes(run_nights(spark, nights)).collect()}
+    assert found == {("A", NIGHTS[2], "city", "Peoria", "Joliet"), ("A", NIGHTS[2], "email", "ana@example.com", "new@example.com"),
+                     ("B", NIGHTS[1], "loyalty_tier", "Gold", "Silver")}

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from shelfwise.plans.sales import Dimensions, merge_sales, read_facts
+from shelfwise.plans.sales import Dimensions, merge_sales, read_facts, transform_sales
 
 AS_OF = dt.datetime(2024, 4, 1, 3)
 SALES = ("transaction_id string, store_id string, product_id string, customer_id string, "
@@ -69,3 +69,22 @@ def test_windowed_merge_equals_sequential_windows(spark, warehouse):
         merge_sales(seq, part, dims(spark), day + dt.timedelta(days=1))
     one_by_one = sorted((r["transaction_id"], r["sales_key"], r["quantity"]) for r in read_facts(seq).collect())
     assert together == one_by_one == [("A", 2, 2), ("B", 1, 5), ("C", 3, 2)]
+
+
+def test_trailing_day_load_labels_rows_and_writes_rejects_to_a_file(spark, warehouse):
+    as_of = dt.datetime(2024, 3, 6, 10)
+    rows = [sale("T1", total="99.00"), sale("T2", store="ST-9"), sale("T3", product="P-9"), sale("T4", qty=0),
+            sale("T5", when=dt.datetime(2024, 3, 5, 9, 59, 59)), sale("T6", when=dt.datetime(2024, 4, 1, 9))]
+    found = {r["transaction_id"]: r for r in transform_sales(warehouse, spark.createDataFrame(rows, SALES), dims(spark), as_of).collect()}
+    assert {t: r["status"] for t, r in found.items()} == {
+        "T1": "loaded", "T2": "unknown_store", "T3": "unknown_product", "T4": "invalid", "T6": "unknown_date"}
+    loaded = found["T1"]
+    assert (loaded["revenue"], loaded["discount_amount"], loaded["net_revenue"]) == (Decimal("20.10"), Decimal("2.01"), Decimal("18.09"))
+    assert [(r["sales_key"], r["transaction_id"]) for r in warehouse.read("fact_sales_flow").collect()] == [(1, "T1")]
+    folder = f"{warehouse.root}/reject_files/sales/run_date=2024-03-06"
+    for _ in range(2):
+        rejects = spark.read.option("header", True).csv(folder)
+        assert rejects.columns[0] == "reason"
+        assert sorted((r["transaction_id"], r["reason"]) for r in rejects.collect()) == [
+            ("T2", "unknown_store"), ("T3", "unknown_product"), ("T4", "invalid"), ("T6", "unknown_date")]
+        transform_sales(warehouse, spark.createDataFrame(rows, SALES), dims(spark), as_of)
