@@ -2,16 +2,17 @@
 
 Plan of the merge, per batch of staged sales:
 
-1. one row per transaction id (latest ``recorded_at``), a shuffle on the id;
-2. ids already in the fact table are skipped (anti join with a table of loaded
+1. ids already in the fact table are skipped (anti join with a table of loaded
    ids in buckets, which is read in place, without shuffling past loads);
-3. date and store keys come from broadcast dimensions of fixed size; product
+2. date and store keys come from broadcast dimensions of fixed size; product
    and customer keys from shuffle joins (NULL customers are spread, not piled
    into one partition);
-4. rows failing a check become rejects with a reason, the rest facts with
-   revenue, discount, cost and profit in exact decimals;
-5. facts get keys after the current maximum in transaction-id order and are
-   written partitioned by month, range-sorted by date and store.
+3. one shuffle into ranges of transaction ids leaves one row per id (latest
+   ``recorded_at``) and puts the rows in the order of their keys;
+4. rows failing a check become rejects with a reason, the rest facts with keys
+   after the current maximum in transaction-id order;
+5. facts are written partitioned by month, range-sorted by date and store, and
+   get revenue, discount, cost and profit in exact decimals on the way.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import money
 from shelfwise.functions.dates import month_label, ts
 from shelfwise.operators.dedup import latest_per_key
-from shelfwise.operators.keys import assign_keys, max_key
+from shelfwise.operators.keys import assign_keys, deal_in_order, max_key, number_rows
 from shelfwise.operators.lookups import bounded_broadcast, lookup
 from shelfwise.plans import calendar as cal
 from shelfwise.plans.dimensions import DimensionLoader, load_all
@@ -103,8 +104,9 @@ def merge_reason() -> F.Column:
 
 def layout_facts(facts: DataFrame) -> DataFrame:
     """Range-partition and sort facts by date and store, so month folders hold sorted files; a large store's day is split."""
-    return (facts.withColumn("month", month_label(F.col("transaction_date")))
-            .repartitionByRange("date_key", "store_key", "transaction_id").sortWithinPartitions("date_key", "store_key"))
+    # Writing month folders needs rows in order of months, and would sort them again without.
+    return (facts.repartitionByRange("date_key", "store_key", "transaction_id").withColumn("month", month_label(F.col("transaction_date")))
+            .sortWithinPartitions("month", "date_key", "store_key"))
 
 
 def merge_sales(wh: Warehouse, staged: DataFrame, dims: Dimensions, as_of: dt.datetime,
@@ -127,17 +129,22 @@ def merge_sales(wh: Warehouse, staged: DataFrame, dims: Dimensions, as_of: dt.da
     slices = [slice_col] if slice_col else []
     loaded = LoadedIds(wh, fact_table, "transaction_id")
     rows = staged.select(*POS_SALES_COLUMNS, "recorded_at", *slices)
-    unique = loaded.without_loaded(latest_per_key(rows, ["transaction_id", *slices], "recorded_at"), batch)
-    labelled = with_metrics(resolve_keys(unique, dims)).withColumn("reject_reason", merge_reason())
+    resolved = resolve_keys(loaded.without_loaded(rows, batch), dims).withColumn("reject_reason", merge_reason())
+    # Facts hold keys; only rejects show the ids as they came.
+    resolved = resolved.withColumns({c: F.when(F.col("reject_reason").isNotNull(), F.col(c)) for c in ("store_id", "product_id", "customer_id")})
     if slice_col:
         first_ok = F.min(F.when(F.col("reject_reason").isNull(), F.col(slice_col))).over(
             Window.partitionBy("transaction_id"))
-        labelled = (labelled.withColumn("__first_ok", first_ok)
-                    .where(F.col("__first_ok").isNull() | (F.col(slice_col) <= F.col("__first_ok")))
-                    .drop("__first_ok"))
+        latest = latest_per_key(resolved.repartition("transaction_id"), ["transaction_id", slice_col], "recorded_at")
+        latest = (latest.withColumn("__first_ok", first_ok)
+                  .where(F.col("__first_ok").isNull() | (F.col(slice_col) <= F.col("__first_ok")))
+                  .drop("__first_ok"))
+        labelled = deal_in_order(latest, [slice_col, "transaction_id"]).sortWithinPartitions(slice_col, "transaction_id")
         load_date = (F.col(slice_col) + F.expr(f"INTERVAL {int(slice_width.total_seconds())} SECONDS")
                      ).cast("timestamp_ntz")
     else:
+        # The ranges that bring the rows of an id together also put the ids in the order of their keys.
+        labelled = latest_per_key(deal_in_order(resolved, ["transaction_id"]), ["transaction_id"], "recorded_at")
         load_date = ts(as_of)
     labelled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -147,18 +154,16 @@ def merge_sales(wh: Warehouse, staged: DataFrame, dims: Dimensions, as_of: dt.da
         n_rejects = wh.write(rejects, reject_table, batch, partition_by=["run_date"])
         good = labelled.where(F.col("reject_reason").isNull()).select(
             "date_key", "store_key", "product_key", "customer_key", "transaction_id", "quantity", "unit_price",
-            F.col("discount").alias("discount_percent"), "discount_amount", "revenue",
-            money.line_cost(F.col("unit_cost"), F.col("quantity")).alias("cost"),
-            "transaction_date", "total_amount", *slices)
+            "discount", "unit_cost", "transaction_date", "total_amount", *slices)
         loaded.add(good.select("transaction_id"), batch)
         start = wh.greatest_noted(fact_table, excluding=batch)
-        keyed = assign_keys(good, [*slices, "transaction_id"], "sales_key", start_after=start)
-        facts = keyed.select(
+        facts = with_metrics(layout_facts(number_rows(good, "sales_key", start_after=start))).withColumn(
+            "cost", money.line_cost(F.col("unit_cost"), F.col("quantity"))).select(
             "sales_key", "date_key", "store_key", "product_key", "customer_key", "transaction_id", "quantity",
-            "unit_price", "discount_percent", "discount_amount", "revenue", "cost",
+            "unit_price", F.col("discount").alias("discount_percent"), "discount_amount", "revenue", "cost",
             money.to_money(F.col("revenue") - F.col("cost")).alias("gross_profit"),
-            F.col("total_amount").alias("net_revenue"), "transaction_date", load_date.alias("load_date"), *slices)
-        n_facts = wh.write(layout_facts(facts), fact_table, batch, partition_by=["month"], max_of="sales_key")
+            F.col("total_amount").alias("net_revenue"), "transaction_date", load_date.alias("load_date"), *slices, "month")
+        n_facts = wh.write(facts, fact_table, batch, partition_by=["month"], max_of="sales_key")
     finally:
         labelled.unpersist()
     n_input = staged.count()

@@ -8,7 +8,7 @@ from shelfwise.functions import money
 from shelfwise.operators.components import connected_components
 from shelfwise.operators.dedup import latest_per_key, top_k_per_group
 from shelfwise.operators.history import validate_scd2
-from shelfwise.operators.keys import assign_keys
+from shelfwise.operators.keys import assign_keys, deal_in_order, number_rows
 from shelfwise.operators.quality import ConstraintViolation, duplicate_keys, orphans, require_unique
 from shelfwise.operators.reconcile import compare_by_key, compare_tables, profile_columns
 from shelfwise.operators.watermarks import advance_watermarks, seed_state
@@ -37,6 +37,18 @@ def test_discount_rounds_to_cents_before_net(spark):
     assert (out[1]["r"], out[1]["d"], out[1]["n"]) == (Decimal("6.66"), None, Decimal("6.66"))
 
 
+def test_one_shuffle_leaves_the_latest_rows_in_key_order(spark):
+    df = spark.createDataFrame([(f"k{i % 50:02d}", i) for i in range(200)], "k string, t int")
+    latest = latest_per_key(deal_in_order(df, ["k"], 7), ["k"], "t").persist()
+    try:
+        assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        keyed = number_rows(latest.where("t % 50 <> 3"), "key", start_after=10).collect()
+    finally:
+        latest.unpersist()
+    kept = [i for i in range(50) if i != 3]
+    assert sorted((r["key"], r["k"], r["t"]) for r in keyed) == [(11 + n, f"k{i:02d}", 150 + i) for n, i in enumerate(kept)]
+
+
 def test_latest_per_key_and_top_k(spark):
     rows = [("a", 1, 5), ("a", 2, 3), ("b", 1, 9), ("b", 1, 9)]
     df = spark.createDataFrame(rows, "k string, t int, v int")
