@@ -23,10 +23,14 @@ def row_fingerprint(cols: list[str]) -> Column:
     return F.md5(F.concat_ws("\u0001", *rendered))
 
 
-def checksum(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Row count and order-independent checksum of ``cols``."""
-    part = F.conv(F.substring(row_fingerprint(cols), 1, 15), 16, 10).cast("decimal(38,0)")
-    return df.agg(F.count(F.lit(1)).alias("row_count"), F.sum(part).alias("checksum"))
+def with_fingerprint(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``cols`` and ``fingerprint``, the first 60 bits of the row's, which checksums add up."""
+    return df.select(*cols, F.conv(F.substring(row_fingerprint(cols), 1, 15), 16, 10).cast("bigint").alias("fingerprint"))
+
+
+def checksum(fingerprinted: DataFrame) -> DataFrame:
+    """Row count and order-independent checksum of rows that have their fingerprint."""
+    return fingerprinted.agg(F.count(F.lit(1)).alias("row_count"), F.sum(F.col("fingerprint").cast("decimal(38,0)")).alias("checksum"))
 
 
 def _part(key: str, level: int) -> Column:
@@ -36,7 +40,7 @@ def _part(key: str, level: int) -> Column:
 
 def _differing_parts(left: DataFrame, right: DataFrame, parts: list[str]) -> DataFrame:
     """The parts whose rows don't have the same count and checksum on both sides."""
-    number = F.conv(F.substring("fingerprint", 1, 15), 16, 10).cast("decimal(38,0)")
+    number = F.col("fingerprint").cast("decimal(38,0)")
     a, b = (side.groupBy(*parts).agg(F.count(F.lit(1)).alias(f"{x}_rows"), F.sum(number).alias(f"{x}_sum")) for x, side in (("l", left), ("r", right)))
     same = (F.col("l_rows") == F.col("r_rows")) & (F.col("l_sum") == F.col("r_sum"))
     return a.join(b, parts, "full_outer").where(~F.coalesce(same, F.lit(False))).select(*parts)
@@ -45,25 +49,32 @@ def _differing_parts(left: DataFrame, right: DataFrame, parts: list[str]) -> Dat
 def compare_tables(left: DataFrame, right: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """The result of ``compare_by_key``, without joining the rows of parts that are equal.
 
-    Equal tables cost one aggregation each. ``PARTS`` bounds the first comparison, whose differing
-    parts are broadcast.
+    Equal tables cost one aggregation each. ``PARTS`` bounds the first comparison. Where over half of its
+    parts differ, differences are spread too widely to divide further, and all rows are joined at once.
     """
-    sides = [side.select(key, *cols, row_fingerprint([key, *cols]).alias("fingerprint"), _part(key, 0).alias("part"), _part(key, 1).alias("section")) for side in (left, right)]
-    parts = F.broadcast(_differing_parts(*sides, ["part"]))
-    sides = [side.join(parts, "part", "left_semi") for side in sides]
-    sections = _differing_parts(*sides, ["part", "section"])
-    return compare_by_key(*[side.join(sections, ["part", "section"], "left_semi") for side in sides], key, cols)
+    return compare_fingerprinted(*[with_fingerprint(side, [key, *cols]) for side in (left, right)], key, cols)
+
+
+def compare_fingerprinted(left: DataFrame, right: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """``compare_tables`` of sides that have their fingerprints. Each is read several times, so cache what is dear to compute."""
+    parted = [side.withColumns({"part": _part(key, 0), "section": _part(key, 1)}) for side in (left, right)]
+    parts = [r["part"] for r in _differing_parts(*parted, ["part"]).collect()]
+    if 2 * len(parts) > PARTS:
+        return compare_by_key(left, right, key, cols)
+    parted = [side.where(F.col("part").isin(parts)) for side in parted]
+    sections = _differing_parts(*parted, ["part", "section"])
+    return compare_by_key(*[side.join(sections, ["part", "section"], "left_semi") for side in parted], key, cols)
 
 
 def compare_by_key(left: DataFrame, right: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """One row per key that differs: 'missing' (left only), 'extra' (right only) or 'changed'."""
-    fp_l = left.select(key, row_fingerprint(cols).alias("fl"), *[F.col(c).alias(f"l_{c}") for c in cols])
-    fp_r = right.select(key, row_fingerprint(cols).alias("fr"), *[F.col(c).alias(f"r_{c}") for c in cols])
-    joined = fp_l.join(fp_r, key, "full_outer")
+    rows_l = left.select(key, F.lit(True).alias("in_left"), *[F.col(c).alias(f"l_{c}") for c in cols])
+    rows_r = right.select(key, F.lit(True).alias("in_right"), *[F.col(c).alias(f"r_{c}") for c in cols])
+    joined = rows_l.join(rows_r, key, "full_outer")
     changed = F.lit(False)
     for c in cols:
         changed = changed | ~F.col(f"l_{c}").eqNullSafe(F.col(f"r_{c}"))
-    status = (F.when(F.col("fr").isNull(), "missing").when(F.col("fl").isNull(), "extra")
+    status = (F.when(F.col("in_right").isNull(), "missing").when(F.col("in_left").isNull(), "extra")
               .when(changed, "changed"))
     return joined.select(key, status.alias("status")).where(F.col("status").isNotNull())
 

@@ -7,13 +7,14 @@ repeated deliveries, so the same fold serves the batch job and the stream.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import money
 from shelfwise.functions.dates import floor_seconds_between
 from shelfwise.operators.dedup import latest_per_key
-from shelfwise.operators.reconcile import checksum, compare_tables, profile_columns
+from shelfwise.operators.reconcile import checksum, compare_fingerprinted, profile_columns, with_fingerprint
 from shelfwise.plans import calendar as cal
 from shelfwise.plans.extracts import catch_up_pos_extract
 from shelfwise.session import new_run_dir
@@ -101,14 +102,20 @@ def late_arriving_sales_report(spark: SparkSession, tables_dir: str) -> DataFram
 def reconcile_incremental_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nightly incremental extracts of the quarter against a full read of the source."""
     sales = Sources(spark, tables_dir).pos_sales
-    left = latest_per_key(sales, ["transaction_id"], "recorded_at").select(*POS_SALES_COLUMNS)
+    left = latest_per_key(sales, ["transaction_id"], "recorded_at")
     staged = catch_up_pos_extract(sales, cal.nights(cal.REPLAY_FIRST_NIGHT, cal.REPLAY_LAST_NIGHT))
-    right = latest_per_key(staged, ["transaction_id"], "extract_date").select(*POS_SALES_COLUMNS)
-    cols = POS_SALES_COLUMNS[1:]
+    right = latest_per_key(staged, ["transaction_id"], "extract_date")
+    key, *cols = POS_SALES_COLUMNS
     wh = Warehouse(spark, new_run_dir(spark, "reconcile"), fresh=True)
     batch = batch_id(cal.QUARTER_LOAD)
-    report = (checksum(left, POS_SALES_COLUMNS).withColumn("side", F.lit("source"))
-              .unionByName(checksum(right, POS_SALES_COLUMNS).withColumn("side", F.lit("nightly_extracts"))))
-    wh.write(report, "reconcile_report", batch)
-    wh.write(compare_tables(left, right, "transaction_id", cols), "reconcile_differences", batch)
+    # The report and each step of the comparison read both sides, which are shuffled and fingerprinted once.
+    left, right = (with_fingerprint(side, POS_SALES_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK) for side in (left, right))
+    try:
+        report = (checksum(left).withColumn("side", F.lit("source"))
+                  .unionByName(checksum(right).withColumn("side", F.lit("nightly_extracts"))))
+        wh.write(report, "reconcile_report", batch)
+        wh.write(compare_fingerprinted(left, right, key, cols), "reconcile_differences", batch)
+    finally:
+        left.unpersist()
+        right.unpersist()
     return wh.read("reconcile_differences")

@@ -5,12 +5,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import money
+from shelfwise.operators import reconcile
 from shelfwise.operators.components import connected_components
 from shelfwise.operators.dedup import latest_per_key, top_k_per_group
 from shelfwise.operators.history import validate_scd2
 from shelfwise.operators.keys import assign_keys, deal_in_order, number_rows
 from shelfwise.operators.quality import ConstraintViolation, duplicate_keys, orphans, require_unique
-from shelfwise.operators.reconcile import compare_by_key, compare_tables, profile_columns
+from shelfwise.operators.reconcile import compare_by_key, compare_fingerprinted, compare_tables, profile_columns, with_fingerprint
 from shelfwise.operators.watermarks import advance_watermarks, seed_state
 
 
@@ -176,3 +177,17 @@ def test_tables_compared_by_checksums_differ_where_their_rows_do(spark):
     found = sorted(tuple(r) for r in compare_tables(left, right, "id", ["a", "b"]).collect())
     assert found == sorted(tuple(r) for r in compare_by_key(left, right, "id", ["a", "b"]).collect()) == [("101", "changed"), ("17", "missing"), ("new", "extra")]
     assert compare_tables(left.limit(0), right, "id", ["a", "b"]).where("status = 'extra'").count() == len(other)
+
+
+def test_sides_dealt_by_key_are_compared_without_another_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(reconcile, "PARTS", 4)  # so that a few differences are spread over most parts
+    sides = [spark.range(400).select("id", (F.col("id") % n).alias("a")).repartition(5, "id") for n in (7, 8)]
+    left, right = (with_fingerprint(side, ["id", "a"]).persist() for side in sides)
+    try:
+        found = compare_fingerprinted(left, right, "id", ["a"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan.split("InMemoryRelation")[0]
+        assert {r["id"] for r in found.collect()} == {i for i in range(400) if i % 7 != i % 8}
+    finally:
+        left.unpersist()
+        right.unpersist()
