@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shelfwise.llm import segmentations, simple8b
+from shelfwise.llm import decontamination, segmentations, simple8b
 from shelfwise.llm.decontamination import contaminated_documents, unsearchable
 from shelfwise.llm.languages import fit_languages, with_language
 from shelfwise.llm.lattice import load_vocabulary
@@ -265,6 +265,27 @@ def test_benchmark_item_is_found_beside_a_similar_text_with_mixed_values(spark):
     assert leaks(spark, texts, [item]) == {(0, 0), (1, 0), (3, 0)}
 
 
+def test_matched_windows_are_dealt_by_their_number_not_their_size(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "TASK_WINDOWS", 10)
+    rows = spark.range(1000).select((F.col("id") / 2).cast("long").alias("doc_id"), F.lit(0).alias("item_id"))
+    tasks = decontamination._in_tasks(rows, 1000, ["doc_id", "item_id"]).groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in tasks) <= 50 and sum(r["count"] for r in tasks) == 1000
+
+
+@pytest.mark.parametrize("codes", [0, 1000])
+def test_a_benchmark_too_large_to_broadcast_finds_the_same(spark, monkeypatch, codes):
+    # Made up for the test.
+    item = "A farmer has 12 sheep and buys 7 more at the market before he sells 5 of them to Tom. How many sheep are left?"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = [item, f"Before it. {item.replace('12', '30').replace('Tom', 'Anna')} After it.", "A farmer has no sheep at all and sells nothing at the market.", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = sorted(contaminated_documents(docs, items).collect())
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
+    monkeypatch.setattr(decontamination, "BROADCAST_CODES", codes)
+    assert sorted(contaminated_documents(docs, items).collect()) == expected
+    assert [(r["doc_id"], r["n_slots"], r["n_changed"]) for r in expected] == [(0, 4, 0), (1, 4, 2)]
+
+
 def test_license_notices_survive_small_changes(spark):
     docs = spark.createDataFrame([(1, "x Released under the MIT License. Released under the MIT License."), (2, "licensed under the new Apache License, version 2.0"), (3, None), (4, "a licence to fish")], "doc_id long, text string")
     assert sorted((r["doc_id"], r["license"]) for r in license_notices(docs).collect()) == [(1, "MIT"), (1, "MIT"), (2, "Apache-2.0")]
