@@ -84,21 +84,22 @@ def mark_invalid(crm: DataFrame) -> DataFrame:
                           (F.size(failed) == 0).alias("is_valid"))
 
 
-def deduplicate(crm: DataFrame, rank_by: str = "last_modified_date") -> DataFrame:
+def deduplicate(crm: DataFrame, rank_by: str = "last_modified_date", one_extract: bool = False) -> DataFrame:
     """One row per (extract, customer): the latest ``rank_by``; ties go to the greatest remaining columns.
 
-    Remaining columns are compared left to right in table order, NULL lowest.
+    Remaining columns are compared left to right in table order, NULL lowest. The rows of ``one_extract``
+    are dealt by customer alone, as the customer dimension needs them.
     """
     keys = ["extract_timestamp", "customer_id"]
     rest = [c for c in CRM_COLUMNS if c not in keys and c != "last_modified_date" and c in crm.columns]
     order = [F.col(rank_by).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in rest]
-    return first_per_key(crm, keys, order)
+    return first_per_key(crm, keys[1:] if one_extract else keys, order)
 
 
 def incoming_customers(crm: DataFrame, night: dt.datetime) -> DataFrame:
     """One night's active customers, one per customer id, with the derived full name."""
     active = extract_of(crm, night).where(F.col("is_active"))
-    return deduplicate(active).withColumn("full_name", C.full_name(F.col("first_name"), F.col("last_name")))
+    return deduplicate(active, one_extract=True).withColumn("full_name", C.full_name(F.col("first_name"), F.col("last_name")))
 
 
 def extract_active(crm: DataFrame, night: dt.datetime) -> DataFrame:

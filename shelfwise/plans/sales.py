@@ -3,7 +3,8 @@
 Plan of the merge, per batch of staged sales:
 
 1. ids already in the fact table are skipped (anti join with a table of loaded
-   ids in buckets, which is read in place, without shuffling past loads);
+   ids in buckets, which is read in place, without shuffling past loads; the ids
+   of a load are put there when the next load asks for them);
 2. date and store keys come from broadcast dimensions of fixed size; product
    and customer keys from shuffle joins (NULL customers are spread, not piled
    into one partition);
@@ -11,8 +12,9 @@ Plan of the merge, per batch of staged sales:
    ``recorded_at``) and puts the rows in the order of their keys;
 4. rows failing a check become rejects with a reason, the rest facts with keys
    after the current maximum in transaction-id order;
-5. facts are written partitioned by month, range-sorted by date and store, and
-   get revenue, discount, cost and profit in exact decimals on the way.
+5. facts are written from where they stand, partitioned by month and sorted by
+   date and store in each file, and get revenue, discount, cost and profit in
+   exact decimals on the way.
 """
 
 from __future__ import annotations
@@ -43,6 +45,8 @@ FACT_COLUMNS = ["sales_key", "date_key", "store_key", "product_key", "customer_k
 UNKNOWN_CUSTOMER = -1
 # Buckets over which sales without a customer are spread in the customer lookup.
 NULL_CUSTOMER_SPREAD = 64
+# Facts that a task writes at least, so that small loads leave few files.
+PART_FACTS = 50_000
 
 
 @dataclass
@@ -102,11 +106,10 @@ def merge_reason() -> F.Column:
             .when(F.col("date_key").isNull(), "unknown_date"))
 
 
-def layout_facts(facts: DataFrame) -> DataFrame:
-    """Range-partition and sort facts by date and store, so month folders hold sorted files; a large store's day is split."""
+def sorted_facts(facts: DataFrame) -> DataFrame:
+    """Sort the facts of each partition by date and store, so month folders hold sorted files."""
     # Writing month folders needs rows in order of months, and would sort them again without.
-    return (facts.repartitionByRange("date_key", "store_key", "transaction_id").withColumn("month", month_label(F.col("transaction_date")))
-            .sortWithinPartitions("month", "date_key", "store_key"))
+    return facts.withColumn("month", month_label(F.col("transaction_date"))).sortWithinPartitions("month", "date_key", "store_key")
 
 
 def merge_sales(wh: Warehouse, staged: DataFrame, dims: Dimensions, as_of: dt.datetime,
@@ -128,6 +131,7 @@ def merge_sales(wh: Warehouse, staged: DataFrame, dims: Dimensions, as_of: dt.da
     batch = batch or batch_id(as_of)
     slices = [slice_col] if slice_col else []
     loaded = LoadedIds(wh, fact_table, "transaction_id")
+    loaded.catch_up(batch)
     rows = staged.select(*POS_SALES_COLUMNS, "recorded_at", *slices)
     resolved = resolve_keys(loaded.without_loaded(rows, batch), dims).withColumn("reject_reason", merge_reason())
     # Facts hold keys; only rejects show the ids as they came.
@@ -155,9 +159,8 @@ def merge_sales(wh: Warehouse, staged: DataFrame, dims: Dimensions, as_of: dt.da
         good = labelled.where(F.col("reject_reason").isNull()).select(
             "date_key", "store_key", "product_key", "customer_key", "transaction_id", "quantity", "unit_price",
             "discount", "unit_cost", "transaction_date", "total_amount", *slices)
-        loaded.add(good.select("transaction_id"), batch)
         start = wh.greatest_noted(fact_table, excluding=batch)
-        facts = with_metrics(layout_facts(number_rows(good, "sales_key", start_after=start))).withColumn(
+        facts = with_metrics(sorted_facts(number_rows(good, "sales_key", start_after=start, part_rows=PART_FACTS))).withColumn(
             "cost", money.line_cost(F.col("unit_cost"), F.col("quantity"))).select(
             "sales_key", "date_key", "store_key", "product_key", "customer_key", "transaction_id", "quantity",
             "unit_price", F.col("discount").alias("discount_percent"), "discount_amount", "revenue", "cost",
@@ -214,11 +217,11 @@ def transform_sales(wh: Warehouse, sales: DataFrame, dims: Dimensions, as_of: dt
     write_reject_file(rejects.withColumnRenamed("status", "reason"), f"{wh.root}/reject_files/sales", as_of.date())
     existing = wh.read(fact_table, before=batch)
     loaded = written.where(F.col("status") == "loaded")
-    keyed = assign_keys(loaded, ["transaction_id", "recorded_at"], "sales_key", start_after=max_key(existing, "sales_key"))
+    keyed = assign_keys(loaded, ["transaction_id", "recorded_at"], "sales_key", start_after=max_key(existing, "sales_key"), part_rows=PART_FACTS)
     facts = keyed.select("sales_key", "date_key", "store_key", "product_key", "customer_key", "transaction_id",
                          "quantity", "unit_price", F.col("discount").alias("discount_percent"), "discount_amount",
                          "revenue", "net_revenue", "transaction_date", ts(as_of).alias("load_date"))
-    wh.write(layout_facts(facts), fact_table, batch, partition_by=["month"])
+    wh.write(sorted_facts(facts), fact_table, batch, partition_by=["month"])
     return written.drop("transaction_date", "discount")
 
 

@@ -1,6 +1,7 @@
 """Ids that a fact table holds, in buckets, so that a load finds known ones without shuffling past loads.
 
-Each load appends its ids to one bucketed table. A batch that is dealt into the same
+Each load's ids are appended to one bucketed table, by the load itself or, with
+``catch_up``, by the next load that needs them. A batch that is dealt into the same
 buckets joins it in place: the work of a load follows its own size plus one read of a
 single column, sorted and pruned. Rows carry the attempt that wrote them. An attempt
 counts once it and its batch of facts are committed, so a load that stops in between
@@ -42,6 +43,14 @@ class LoadedIds:
         rows.write.insertInto(self.name)
         self.wh.commit(self.table, batch, attempt, None, str(self.buckets))
 
+    def catch_up(self, batch: str) -> None:
+        """Add the ids of committed batches other than ``batch`` whose facts are newer than the ids kept for them."""
+        kept = {b["batch_id"]: b["committed_at"] for b in self.wh.batches(self.table)}
+        for facts in self.wh.batches(self.fact_table):
+            name = facts["batch_id"]
+            if name != batch and (name not in kept or kept[name] < facts["committed_at"]):
+                self.add(self.wh.read_batch(self.fact_table, name).select(self.key), name)
+
     def without_loaded(self, rows: DataFrame, batch: str) -> DataFrame:
         """``rows`` without those whose id a batch other than ``batch`` has loaded."""
         facts = {b["batch_id"] for b in self.wh.batches(self.fact_table)} - {batch}

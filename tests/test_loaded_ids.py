@@ -31,6 +31,22 @@ def test_only_committed_ids_of_other_batches_count(spark, warehouse):
     assert ids_of(again.without_loaded(rows.dropna(), "1")) == ["a", "b", "d"]  # a rerun may load its own again
 
 
+def test_ids_are_taken_from_facts_when_the_next_load_needs_them(spark, warehouse):
+    batch = lambda *ids: spark.createDataFrame([(x,) for x in ids], "id string")
+    rows, loaded = batch("a", "b", "c"), LoadedIds(warehouse, "facts", "id", buckets=4)
+    warehouse.write(batch("a", "b"), "facts", "1")
+    loaded.catch_up("1")
+    assert warehouse.batches(loaded.table) == []  # a rerun needs no ids of its own
+    loaded.catch_up("2")
+    assert ids_of(loaded.without_loaded(rows, "2")) == ["c"]
+    warehouse.write(batch("b"), "facts", "1")
+    loaded.catch_up("2")
+    assert ids_of(loaded.without_loaded(rows, "2")) == ["a", "c"]  # as its rerun left them
+    kept = warehouse.batches(loaded.table)
+    loaded.catch_up("2")
+    assert warehouse.batches(loaded.table) == kept
+
+
 def test_past_ids_are_not_shuffled(spark, warehouse):
     ids = spark.range(1000).select(F.col("id").cast("string").alias("id"))
     loaded = LoadedIds(warehouse, "facts", "id", buckets=4)

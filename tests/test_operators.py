@@ -44,6 +44,8 @@ def test_one_shuffle_leaves_the_latest_rows_in_key_order(spark):
     try:
         assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
         keyed = number_rows(latest.where("t % 50 <> 3"), "key", start_after=10).collect()
+        joined = number_rows(latest.where("t % 50 <> 3"), "key", start_after=10, part_rows=20)
+        assert joined.rdd.getNumPartitions() == 2 and sorted(joined.collect()) == sorted(keyed)
     finally:
         latest.unpersist()
     kept = [i for i in range(50) if i != 3]

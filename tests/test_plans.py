@@ -6,7 +6,7 @@ import io
 
 from shelfwise.operators.dedup import latest_per_key
 from shelfwise.plans.extracts import pos_rows_since
-from shelfwise.plans.sales import merge_reason, resolve_keys, sales_run_dims, with_metrics
+from shelfwise.plans.sales import merge_reason, resolve_keys, sales_run_dims, sorted_facts, with_metrics
 from shelfwise.sources.tables import POS_SALES_COLUMNS, Sources
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
@@ -34,3 +34,8 @@ def test_merge_plan_has_no_cross_join_or_python(spark, tiny):
     assert not [f for f in FORBIDDEN if f in text]
     assert "BroadcastHashJoin" in text           # date and store lookups are broadcast
     assert "WindowGroupLimit" in text            # the latest row per id is cut before the shuffle
+
+
+def test_facts_are_written_from_where_they_stand(spark, tiny):
+    text = plan_text(sorted_facts(Sources(spark, tiny).pos_sales.selectExpr("*", "1 AS date_key", "1 AS store_key")))
+    assert "Sort" in text and "Exchange" not in text
