@@ -9,8 +9,9 @@ coordinates propose candidates; full sets decide.
 There are as many bands of 5 coordinates as it takes for a pair at the least similarity
 to share one but for a chance of 3e-7: 26 for 85 %, 38 for 80 %. Equal sets are one class from the start, and no group is
 compared pair by pair: a shingle that no other candidate has bounds what its
-document can be similar to, members of a band are compared with one hub, and only
-those that stay outside the hub's component are compared with the rest.
+document can be similar to, members of a band are compared with one hub, and those
+that stay outside the hub's component only with members that differ from the hub in
+some of the same shingles.
 
 A text with fewer than five words is one shingle. Null and empty texts and rows
 without doc_id link with nothing. Rows that repeat a doc_id are one document.
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm import tallies
@@ -135,6 +136,33 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
 
 
+def _stray_pairs(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of a stray and a document outside its component that have a hub in common and may be similar enough.
+
+    What a set has and its hub lacks, or the other way round, are its edits. Two sets differ by the edits
+    that they don't share, and a stray has too many to be linked with the hub. So it must share some with each
+    set that it is linked with, and how many follows from the sizes. Edits are ranked, frequent ones last: the
+    first that two sets share must leave enough of them to come.
+    """
+    hub, own = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in ("hub", "doc_id"))
+    grouped = (labelled.join(labelled.where("stray").select("hub").distinct(), "hub", "left_semi").where("doc_id <> hub")
+               .select("hub", "doc_id", "component", "n", "shared", "stray").distinct())
+    edits = (grouped.join(hub, "hub").join(own, "doc_id")
+             .withColumn("edits", F.concat(F.array_except("set_hub", "set_doc_id"), F.array_except("set_doc_id", "set_hub")))
+             .select(*grouped.columns, F.size("set_hub").alias("n_hub"), F.size("edits").alias("n_edits"), F.explode("edits").alias("edit")))
+    held = edits.groupBy("hub", "edit").agg(F.count("edit").alias("held")).where("held > 1")
+    left = F.row_number().over(Window.partitionBy("hub", "doc_id").orderBy(F.desc("held"), F.desc("edit")))
+    ranked = edits.join(held, ["hub", "edit"]).withColumn("left", left).checkpoint()
+
+    most, least = 100 + percent, 100 - percent
+    enough = 2 * most * F.col("left") > most * F.col("n_edits") + least * (F.col("n_hub") - F.col("n"))  # for any stray
+    x, y = ranked.where("stray").alias("x"), ranked.where(enough).alias("y")
+    needed = most * (F.col("x.n_edits") + F.col("y.n_edits")) - least * (F.col("x.n") + F.col("y.n"))
+    return (x.join(y, (F.col("x.hub") == F.col("y.hub")) & (F.col("x.edit") == F.col("y.edit")) & (F.col("x.component") != F.col("y.component"))
+                   & _possible("x", "y", percent) & (2 * most * F.least("x.left", "y.left") >= needed))
+            .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (least doc_id linked to it, through others too) and kept.
 
@@ -157,8 +185,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sets = (chunks.rows.groupBy("chunk").cogroup(repeated.groupBy("chunk")).applyInArrow(_with_shared, "doc_id long, shingles array<long>, shared long")
             .where(100 * F.col("shared") >= percent * F.size("shingles")).checkpoint())
 
-    bands = classes.select(F.col("class_id").alias("doc_id"), "bands")
-    members = banded.join(sets.select("doc_id", "shared").join(bands, "doc_id"), "doc_id").checkpoint()
+    members = banded.join(sets.select("doc_id", "shared"), "doc_id").checkpoint()
     hubs = members.groupBy("band").agg(F.min(F.struct((F.col("n") - F.col("shared")).alias("own"), "doc_id", "n", "shared")).alias("hub")).select("band", "hub.*")
     near = (members.alias("x").join(hubs.alias("y"), "band").where((F.col("x.doc_id") != F.col("y.doc_id")) & _possible("x", "y", percent))
             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
@@ -168,11 +195,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     labelled = (members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
                 .join(hubs.select("band", F.col("doc_id").alias("hub")), "band").join(labels.toDF("hub", "hub_component"), "hub", "left")
                 .withColumn("stray", F.col("component") != F.coalesce("hub_component", "hub")).checkpoint())
-    x, y = labelled.where("stray").alias("x"), labelled.alias("y")
-    first_met = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")  # a pair that shares many bands is one row
-    rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & _possible("x", "y", percent) & first_met)
-            .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct())
-    components = components_of_links(links.union(_links(rest, sets, percent))).toDF("class_id", "component_id")
+    components = components_of_links(links.union(_links(_stray_pairs(labelled, sets, percent), sets, percent))).toDF("class_id", "component_id")
 
     return (sketched.join(classes.select(*same, "class_id"), same, "left").join(components, "class_id", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "class_id")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shelfwise.llm import decontamination, segmentations, simple8b
+from shelfwise.llm import decontamination, near_duplicates, segmentations, simple8b
 from shelfwise.llm.decontamination import contaminated_documents, unsearchable
 from shelfwise.llm.languages import fit_languages, with_language
 from shelfwise.llm.lattice import load_vocabulary
@@ -107,8 +107,8 @@ def test_a_passage_is_found_though_its_sorted_neighbours_differ_before_it(spark)
     assert {r["doc_id"]: (r["starts"], r["ends"]) for r in found if r["starts"]} == {0: ([40], [100]), 19: ([40], [100])}
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_near_duplicate_groups_match_all_pairs(docs, rows, percent):
+def all_pairs_groups(rows, percent):
+    """Per doc_id, what near_duplicate_groups should return, from comparing each pair."""
     sets = {}
     for doc_id, text, *_ in rows:
         w = split((text or "").lower())
@@ -119,8 +119,34 @@ def test_near_duplicate_groups_match_all_pairs(docs, rows, percent):
             if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
+    return {i: (i, len(sets[i]), group[i], group[i] == i) for i in sets}
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicate_groups_match_all_pairs(docs, rows, percent):
     got = {r["doc_id"]: tuple(r) for r in near_duplicate_groups(docs, percent).collect()}
-    assert got == {i: (i, len(sets[i]), group[i], group[i] == i) for i in sets}
+    assert got == all_pairs_groups(rows, percent)
+
+
+def test_copies_with_edits_of_their_own_are_not_compared_pair_by_pair(spark, monkeypatch):
+    pick, compared, links = random.Random(11), [], near_duplicates._links
+    base, texts = [f"w{i}" for i in range(150)], []
+    for k in range(160):
+        near = base.copy()
+        for place in pick.sample(range(5, 145), k % 3 + 1):
+            near[place] = f"new{k}"
+        texts.append(near)
+    texts += [[*x[:3], *x[9:]] for x in texts[2:40:9]] + [x[:-8] for x in texts[2:40:9]]  # linked with a text that is far from most
+    rows = [(i, " ".join(x)) for i, x in enumerate(texts)]
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return links(pairs, sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    got = {r["doc_id"]: tuple(r) for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 80).collect()}
+    assert got == all_pairs_groups(rows, 80)
+    assert compared[1] < len(rows)
 
 
 def test_corpus_keeps_one_of_two_texts_that_are_81_percent_similar(spark):
